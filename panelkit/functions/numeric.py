@@ -75,6 +75,17 @@ def money_sum(c: ColumnOrName) -> Column:
     return F.sum(_col(c).cast("decimal(38,6)")).cast("double")
 
 
+def exact_mean(c: ColumnOrName) -> Column:
+    """Mean of doubles from an exact decimal sum, so it never depends on row order.
+
+    Values too large for the decimal type fall back to the ordinary mean.
+    """
+    x = _col(c)
+    n = F.count(x)
+    exact = (F.sum(x.try_cast("decimal(38,12)")) / n).cast("double")
+    return F.when(n > 0, F.when(F.count(x.try_cast("decimal(38,12)")) == n, exact).otherwise(F.avg(x)))
+
+
 def money_mean(c: ColumnOrName) -> Column:
     """Mean of money values computed from an exact decimal sum."""
     x = _col(c)

@@ -7,13 +7,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.numeric import money_mean, money_sum
+from panelkit.functions.numeric import exact_mean, money_mean, money_sum
 from panelkit.functions.text import nth_token
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:
-    """Mean and count of the non-null ``value`` per key (a partial, map-side aggregate)."""
-    return df.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias(name))
+    """Mean and count of the non-null ``value`` per key (a partial, map-side aggregate).
+
+    The mean comes from an exact decimal sum, so it is the same however the
+    rows are partitioned.
+    """
+    return df.groupBy(*keys).agg(F.count(value).alias("n"), exact_mean(value).alias(name))
 
 
 def pivot_mean(df: DataFrame, index: Sequence[str], column: str, values: Sequence[str],
@@ -23,7 +27,7 @@ def pivot_mean(df: DataFrame, index: Sequence[str], column: str, values: Sequenc
     The values are given, so Spark needs no extra job to discover them, and the
     aggregation is a single hash aggregate with conditional means.
     """
-    aggs = [F.avg(F.when(F.col(column) == F.lit(v), F.col(value))).alias(v) for v in values]
+    aggs = [exact_mean(F.when(F.col(column) == F.lit(v), F.col(value))).alias(v) for v in values]
     return df.where(F.col(column).isin(list(values))).groupBy(*index).agg(*aggs)
 
 
