@@ -144,8 +144,9 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
     """Keep the first row of each key in ``order_by`` order; also return the removed rows.
 
     Returns ``(kept, removed)``. The first row is the minimum of a struct of the
-    ordering columns followed by every output column, so ties are broken by the
-    row's own values and the choice never depends on partitioning. Both halves
+    ordering columns followed by every output column (missing values last), so
+    ties are broken by the row's own values and the choice never depends on
+    partitioning. Both halves
     are built from partial aggregates, so a key holding a large share of the rows
     never has to be sorted or gathered in one task:
 
@@ -155,7 +156,9 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
     """
     cols = list(cols) if cols is not None else df.columns
     sort_fields = [c.alias(f"_o{i}") for i, c in enumerate(order_by)]
-    row = F.struct(*sort_fields, *[F.col(c) for c in cols])
+    # Remaining ties go to the row's own values, present values before missing ones.
+    tie_break = [f for i, c in enumerate(cols) for f in (F.col(c).isNull().alias(f"_null{i}"), F.col(c))]
+    row = F.struct(*sort_fields, *tie_break)
     ranked = df.select(*keys, row.alias("_row"))
     kept_rows = ranked.groupBy(*keys).agg(F.min("_row").alias("_first"))
     kept = kept_rows.select("_first.*").select(*cols)

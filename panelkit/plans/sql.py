@@ -133,6 +133,10 @@ panel AS (
          {", ".join(f"round_even(coalesce({m}, m_{m}) * 100, 0) / 100 AS {m}" for m in _MEASURES)}
   FROM padded CROSS JOIN medians)"""
 
+# Columns of a dollar row in the order that breaks remaining ties.
+_DOLLAR_COLUMNS = ("Year", "FIPS", "State", "County", "Ag_District", "Commodity", "Data_Item1", "Latitude",
+                   "Longitude", "Value", "Unemployment_Est", "Pop_Density") + _MEASURES + ("Data_Item", "Domain")
+
 _DOLLAR = f"""{_CLEAN},{_INDICATORS},{_PANEL},
 geo_rows AS (
   SELECT c.*, g.FIPS AS geo_fips, g.STATE_NAME, g.COUNTY_NAME, g.SQMI, g.Centroid_X, g.Centroid_Y
@@ -154,7 +158,7 @@ ranked_rows AS (
   SELECT *, row_number() OVER (
     PARTITION BY Year, FIPS, Commodity
     ORDER BY CASE WHEN Domain = 'TOTAL' THEN 0 ELSE 1 END, trim(Data_Item, ' '), Value DESC NULLS LAST,
-             Data_Item, Domain) AS rn
+             {", ".join(f"{c} NULLS LAST" for c in _DOLLAR_COLUMNS)}) AS rn
   FROM dollar_rows),
 facts AS (
   SELECT Year, FIPS, State, County, Ag_District, Commodity, Data_Item1, Latitude, Longitude, Value,
@@ -224,7 +228,79 @@ _FREQ_UNION = "\n  UNION ALL ".join(
 
 _POP_YEARS = range(2010, 2020)
 
+
+def _compact(x: str) -> str:
+    """Compact dollar label; the range is chosen before rounding, halves away from zero."""
+    def scaled(factor: str, suffix: str) -> str:
+        return f"'$' || printf('%.1f', CAST(round(CAST({x} AS DECIMAL(38,6)) * {factor}, 1) AS DOUBLE)) || '{suffix}'"
+    whole = f"'$' || printf('%.0f', CAST(round(CAST({x} AS DECIMAL(38,6)), 0) AS DOUBLE) + 0.0)"
+    return (f"(CASE WHEN {x} IS NULL THEN NULL WHEN {x} >= 0 AND {x} < 1e3 THEN {whole} "
+            f"WHEN {x} >= 1e3 AND {x} < 1e6 THEN {scaled('0.001', 'K')} "
+            f"WHEN {x} >= 1e6 AND {x} < 1e9 THEN {scaled('0.000001', 'M')} "
+            f"WHEN {x} >= 1e9 AND {x} < 1e12 THEN {scaled('0.000000001', 'B')} "
+            f"ELSE {whole} END)")
+
+
+_CORR = f"""
+long_pairs AS (
+  {" UNION ALL ".join(f"SELECT Commodity, '{a}' AS var_a, '{b}' AS var_b, {a} AS xa, {b} AS xb FROM changes"
+                      for a in _CHANGE_NAMES.values() for b in _CHANGE_NAMES.values())}),
+corr AS (
+  SELECT Commodity, var_a, var_b, regr_count(xb, xa) AS n,
+         CASE WHEN regr_count(xb, xa) >= 2 AND regr_sxx(xb, xa) > 0 AND regr_syy(xb, xa) > 0
+              THEN greatest(-1.0, least(1.0, regr_sxy(xb, xa) / sqrt(regr_sxx(xb, xa) * regr_syy(xb, xa)))) END AS r
+  FROM long_pairs GROUP BY Commodity, var_a, var_b)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "compact_currency": f"""
+SELECT Value, amount, {_compact('amount')} AS label
+FROM (SELECT Value, {_parse_number('Value')} AS amount FROM ag_census)""",
+
+    "normalize_names": """
+SELECT CAST(column_index AS INTEGER) AS position, column_name AS name,
+       regexp_replace(column_name, '[^A-Za-z0-9_]', '_', 'g') AS normalized
+FROM duckdb_columns() WHERE table_name = 'ag_census'""",
+
+    "commodity_totals": f"""WITH {_DOLLAR},
+t AS (
+  SELECT Commodity, count(*) FILTER (WHERE Year = 2012) AS base_count,
+         sum(Value) FILTER (WHERE Year = 2012) AS base_total,
+         count(*) FILTER (WHERE Year = 2017) AS current_count,
+         sum(Value) FILTER (WHERE Year = 2017) AS current_total
+  FROM facts WHERE Commodity IS NOT NULL AND trim(Commodity, ' ') <> '' GROUP BY Commodity)
+SELECT Commodity, base_count, base_total, {_compact('base_total')} AS base_label,
+       current_count, current_total, {_compact('current_total')} AS current_label,
+       {_pct('base_total', 'current_total')} AS pct_change,
+       CAST(row_number() OVER (ORDER BY current_total DESC NULLS LAST, Commodity) AS INTEGER) AS rank
+FROM t WHERE base_count > 0 AND current_count > 0""",
+
+    "top_correlations": f"""WITH {_CHANGES},{_CORR},
+ranked AS (
+  SELECT Commodity, var_a, var_b, r,
+         row_number() OVER (PARTITION BY Commodity, var_a ORDER BY abs(r) DESC, var_b) AS position
+  FROM corr WHERE r IS NOT NULL)
+SELECT Commodity, var_a, CAST(position AS INTEGER) AS position, var_b, r FROM ranked WHERE position <= 3""",
+
+    "select_predictors": f"""WITH {_CHANGES},{_CORR},
+ranked AS (
+  SELECT Commodity, var_b AS predictor, r,
+         row_number() OVER (PARTITION BY Commodity ORDER BY abs(r) DESC, var_b) AS position
+  FROM corr WHERE var_a = 'Value_Change' AND var_b <> 'Value_Change' AND r IS NOT NULL)
+SELECT Commodity, CAST(position AS INTEGER) AS position, predictor, r FROM ranked WHERE position <= 2""",
+
+    "stage_counts": f"""WITH {_DOLLAR},
+ind_rows AS (SELECT r.* FROM geo_rows r JOIN indicators i ON r.geo_fips = i.FIPS AND r.Year = i.year),
+wx_rows AS (SELECT r.* FROM ind_rows r JOIN panel p ON r.geo_fips = p.FIPS AND r.Year = p.year)
+SELECT 1 AS stage_no, 'raw' AS stage, (SELECT count(*) FROM ag_census) AS "rows"
+UNION ALL SELECT 2, 'suppressed', (SELECT count(*) FROM ag_census WHERE {_suppressed('Value')})
+UNION ALL SELECT 3, 'numeric', (SELECT count(*) FROM census_clean)
+UNION ALL SELECT 4, 'geography', (SELECT count(*) FROM geo_rows)
+UNION ALL SELECT 5, 'indicators', (SELECT count(*) FROM ind_rows)
+UNION ALL SELECT 6, 'weather', (SELECT count(*) FROM wx_rows)
+UNION ALL SELECT 7, 'dollar', (SELECT count(*) FROM dollar_rows)
+UNION ALL SELECT 8, 'deduplicated', (SELECT count(*) FROM facts)
+UNION ALL SELECT 9, 'removed', (SELECT count(*) FROM ranked_rows WHERE rn > 1)""",
+
     "parse_number": f"SELECT Value, {_parse_number('Value')} AS amount FROM ag_census",
 
     "nth_token": f"""
