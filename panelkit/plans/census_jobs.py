@@ -270,16 +270,14 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dollar facts --------------------------------------------------------------------
 
-def dollar_fact_frames(spark: SparkSession, data_dir: str, checkpoint_panel: bool = True):
-    """(facts, removed) as lazy plans over the raw tables.
+def dollar_fact_frames(spark: SparkSession, data_dir: str):
+    """(facts, removed) as plans over the raw tables.
 
-    The weather panel is a small county-by-year table whose plan parses every
-    payload; it is checkpointed once so the joins do not repeat that work.
+    The weather panel's expensive part (parsing every payload) is checkpointed
+    inside the panel build, so the joins here never repeat it.
     """
     t = Tables(spark, data_dir)
     panel = weather_panel_frame(spark, data_dir)
-    if checkpoint_panel:
-        panel = materialize(panel)
     indicators = census.county_indicators(t.county_population, t.county_unemployment)
     return census.build_dollar_facts(t.ag_census, t.county_geo, indicators, panel)
 
@@ -307,7 +305,7 @@ def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dollar row before de-duplication, flagged kept or removed; removed rows are stored."""
     t = Tables(spark, data_dir)
-    panel = materialize(weather_panel_frame(spark, data_dir))
+    panel = weather_panel_frame(spark, data_dir)
     indicators = census.county_indicators(t.county_population, t.county_unemployment)
     rows = census.dollar_candidates(t.ag_census, t.county_geo, indicators, panel)
     cols = ["Year", "FIPS", "Commodity", "Data_Item", "Domain", "Value"]
@@ -366,7 +364,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                      [("State", "STATE_NAME"), ("County", "COUNTY_NAME")])
     ind = census.county_indicators(t.county_population, t.county_unemployment).select(
         F.col("FIPS").alias("_g"), F.col("year").alias("Year"), F.lit(True).alias("_ind"))
-    panel = materialize(weather_panel_frame(spark, data_dir)).select(
+    panel = weather_panel_frame(spark, data_dir).select(
         F.col("FIPS").alias("_g"), F.col("year").alias("Year"), F.lit(True).alias("_wx"))
     chained = (matched.join(ind, ["_g", "Year"], "left").join(panel, ["_g", "Year"], "left"))
     with_ind = F.col("_ind").isNotNull()
@@ -376,7 +374,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(with_ind).alias("indicators"),
         F.count_if(with_wx).alias("weather"),
         F.count_if(with_wx & (F.col("DataUnit") == "$")).alias("dollar")).first()
-    facts, removed = dollar_fact_frames(spark, data_dir, checkpoint_panel=False)
+    facts, removed = dollar_fact_frames(spark, data_dir)
     deduplicated, n_removed = facts.count(), removed.count()
     counts = [("raw", first["raw"]), ("suppressed", first["suppressed"]),
               ("numeric", first["raw"] - first["suppressed"]),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.numeric import round_half_even
 from panelkit.operators.median import fill_with_medians
 from panelkit.operators.reshape import pad_missing_keys, pivot_mean
+from panelkit.session import materialize
 from panelkit.sources import weather as ws
 
 STUDY_YEARS = (2012, 2017)
@@ -46,7 +47,9 @@ def build_weather_panel(responses: DataFrame, regions: DataFrame, key: str = "FI
     kept = study_observations(observations, periods, measures).where(F.col("value").isNotNull())
     wide = pivot_mean(kept, [key, "year"], "datatype", measures, "value")
     universe = regions.select(key)
-    padded = pad_missing_keys(wide, universe, key, "year", periods).drop("padded")
+    # The padded table has one row per region and period; it is checkpointed so the
+    # median passes below read it instead of parsing the responses again.
+    padded = materialize(pad_missing_keys(wide, universe, key, "year", periods).drop("padded"))
     filled = fill_with_medians(padded, measures, exact=exact_median)
     return filled.select(key, F.col("year").cast("int").alias("year"),
                          *[round_half_even(F.col(m), digits).alias(m) for m in measures])

@@ -59,34 +59,39 @@ def flatten_observations(responses: DataFrame, key: str = "FIPS", payload: str =
     Columns: ``key``, the ``keep`` columns of the fetch, ``date``, ``year``,
     ``datatype``, ``station`` and ``value`` (double, null when absent or not a number).
     """
-    records = (responses
-               .select(key, *keep, parse_payload(payload)["results"].alias("_results"))
-               .where(F.size("_results") > 0)
-               .select(key, *keep, F.inline("_results")))
-    value = F.when(F.trim("value").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-                   F.trim("value").try_cast("double"))
-    return records.select(key, *keep, "date", extract_year("date").alias("year"),
-                          "datatype", "station", value.alias("value"))
+    fetches = (responses
+               .select(key, *keep, parse_payload(payload)["results"].alias("results"))
+               .where(F.size("results") > 0))
+    return records_of(fetches, key, keep)
 
 
-def latest_usable_fetches(responses: DataFrame, key: str = "FIPS",
-                          payload: str = "payload") -> DataFrame:
+def latest_usable_fetches(responses: DataFrame, key: str = "FIPS", payload: str = "payload") -> DataFrame:
     """Each region's usable fetch with the greatest ``requested_at`` (arrival order ignored).
 
-    A first pass keeps only ``(key, requested_at)`` of usable fetches and reduces
-    them to one row per region with a partial (map-side) max. Rows equal in key and
-    ``requested_at`` are copies of one fetch, so the join back is de-duplicated on
-    exactly the join keys and needs no further shuffle.
+    Returns ``key``, ``requested_at``, ``fetched_at`` and the parsed ``results``.
+    Every payload is parsed once; a grouped ``max_by`` keeps one candidate per
+    region in each partition before the shuffle (map-side), so the shuffle moves
+    at most one parsed response per region and partition.
     """
-    latest = (responses.where(usable(parse_payload(payload)))
-              .groupBy(key).agg(F.max("requested_at").alias("requested_at")))
-    return (responses.join(latest, [key, "requested_at"], "inner")
-            .dropDuplicates([key, "requested_at"]))
+    parsed = (responses
+              .select(key, "requested_at", "fetched_at", parse_payload(payload)["results"].alias("results"))
+              .where(F.size("results") > 0))
+    best = F.max_by(F.struct("requested_at", "fetched_at", "results"), F.col("requested_at"))
+    return parsed.groupBy(key).agg(best.alias("_latest")).select(key, "_latest.*")
+
+
+def records_of(fetches: DataFrame, key: str = "FIPS", keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+    """One row per parsed result record of each fetch (``results`` column), typed."""
+    records = fetches.select(key, *keep, F.inline("results"))
+    value = F.when(F.trim("value").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                   F.trim("value").try_cast("double"))
+    return records.select(key, *keep, "date", extract_year("date").alias("year"),
+                          "datatype", "station", value.alias("value"))
 
 
 def latest_observations(responses: DataFrame, key: str = "FIPS", payload: str = "payload") -> DataFrame:
     """Flattened records of each region's latest usable fetch."""
-    return flatten_observations(latest_usable_fetches(responses, key, payload), key, payload)
+    return records_of(latest_usable_fetches(responses, key, payload), key)
 
 
 def fetch_status(responses: DataFrame, regions: DataFrame, key: str = "FIPS",
