@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import exact_mean, money_mean, money_sum
 from panelkit.functions.text import nth_token
+from panelkit.operators.ordering import running_totals
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:
@@ -73,23 +74,25 @@ def frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One-way frequency table of every column: count, percent and cumulative values.
 
     Values are compared as text; nulls are left out. Counting is a partial
-    aggregate per (column, value); the cumulative figures run over each column's
-    distinct values only, in ascending byte order.
+    aggregate per (column, value). A column can hold about as many distinct
+    values as rows, so the cumulative counts are not computed in one window per
+    column: the distinct values are range-partitioned in order and each
+    partition adds the totals of the partitions before it.
     """
     cols = list(cols) if cols is not None else df.columns
     long = (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
             .unpivot([], cols, "column", "value")
             .where(F.col("value").isNotNull()))
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    w_all = Window.partitionBy("column")
-    w_cum = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("count").over(w_all)
-    cum = F.sum("count").over(w_cum)
-    return counts.select(
+    cumulative = running_totals(counts, "count", ["value"], ["column"], name="cum_count")
+    # One row per column of the input: its non-null total.
+    totals = counts.groupBy("column").agg(F.sum("count").alias("_total"))
+    out = cumulative.join(F.broadcast(totals), "column")
+    return out.select(
         "column", "value", "count",
-        (F.col("count") * 100.0 / total).alias("percent"),
-        cum.alias("cum_count"),
-        (cum * 100.0 / total).alias("cum_percent"))
+        (F.col("count") * 100.0 / F.col("_total")).alias("percent"),
+        "cum_count",
+        (F.col("cum_count") * 100.0 / F.col("_total")).alias("cum_percent"))
 
 
 def class_summary(df: DataFrame, by: Sequence[str], cls: str, value: str) -> DataFrame:
