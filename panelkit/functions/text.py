@@ -45,17 +45,29 @@ def is_suppressed(c: ColumnOrName, codes=SUPPRESSION_CODES) -> Column:
     return F.coalesce(F.trim(_col(c)).isin(*codes), F.lit(False))
 
 
+def _char_class(delimiters: str) -> str:
+    return "[" + "".join("\\" + ch if ch in "\\^-[]" else ch for ch in delimiters) + "]"
+
+
 def split_tokens(c: ColumnOrName, delimiters: str) -> Column:
-    """Split on any of ``delimiters`` and drop zero-length tokens."""
-    pattern = "[" + "".join("\\" + ch if ch in "\\^-[]" else ch for ch in delimiters) + "]"
-    return F.filter(F.split(_col(c), pattern), lambda t: F.length(t) > 0)
+    """Split on any of ``delimiters`` and drop zero-length tokens (as an array)."""
+    return F.filter(F.split(_col(c), _char_class(delimiters)), lambda t: F.length(t) > 0)
+
+
+def tokens(c: ColumnOrName, delimiters: str) -> Column:
+    """The non-empty tokens: maximal runs of characters that are not delimiters.
+
+    One ``regexp_extract_all`` builds the array, so no lambda function is needed
+    and the expression stays inside whole-stage code generation.
+    """
+    return F.regexp_extract_all(_col(c), F.lit("[^" + _char_class(delimiters)[1:] + "+"), 0)
 
 
 def nth_token(c: ColumnOrName, n: int, delimiters: str = "-", trim: bool = True) -> Column:
     """The n-th non-empty token (from the end when n < 0); null when absent."""
     if n == 0:
         raise ValueError("token positions count from 1 or from -1")
-    token = F.try_element_at(split_tokens(c, delimiters), F.lit(n))
+    token = F.try_element_at(tokens(c, delimiters), F.lit(n))
     return F.trim(token) if trim else token
 
 
@@ -63,12 +75,13 @@ def unit_of_measure(qualifier: ColumnOrName) -> Column:
     """Unit named by a ``MEASURED IN <unit>`` qualifier, ``''`` when there is none.
 
     The unit is the qualifier's last word; because ``$`` is itself a word
-    delimiter, ``MEASURED IN $`` ends in ``IN``, which stands for ``$``.
+    delimiter, ``MEASURED IN $`` ends in ``IN``, which stands for ``$``. The
+    qualifier is referenced once (a qualifier without ``MEASURED IN`` is first
+    reduced to ``''``), so nested descriptor expressions are never duplicated.
     """
-    q = _col(qualifier)
-    last_word = F.try_element_at(split_tokens(q, UNIT_WORD_DELIMITERS), F.lit(-1))
-    unit = F.when(last_word == "IN", F.lit("$")).otherwise(last_word)
-    return F.when(q.contains("MEASURED IN"), F.coalesce(unit, F.lit(""))).otherwise(F.lit(""))
+    measured = F.regexp_extract(_col(qualifier), r"(?s)^(?=.*MEASURED IN)(.*)$", 1)
+    last_word = F.coalesce(nth_token(measured, -1, UNIT_WORD_DELIMITERS, trim=False), F.lit(""))
+    return F.coalesce(F.regexp_replace(last_word, "^IN$", "\\$"), F.lit(""))
 
 
 def parse_data_item(c: ColumnOrName) -> dict[str, Column]:
