@@ -295,3 +295,18 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (counties.join(chosen, "Commodity", "left").join(anova, "Commodity", "left")
             .select("Commodity", "counties", F.col("n").alias("model_rows"), "predictor1", "predictor2",
                     "r_square"))
+
+
+def county_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity and value-change range: counties in the range and their share.
+
+    ``share`` is the range's fraction of the commodity's counties with a change
+    row (a null change has no range and is counted under a null code).
+    """
+    coded = bins_of(county_changes(spark, data_dir)).select("Commodity", "value_rng")
+    counts = coded.groupBy("Commodity", "value_rng").agg(F.count(F.lit(1)).alias("counties"))
+    totals = coded.groupBy("Commodity").agg(F.count(F.lit(1)).alias("_all"))
+    out = counts.join(totals, "Commodity")
+    return out.select("Commodity", F.col("value_rng").alias("code"),
+                      label_code("value_rng", PRESETS["Value_Change"].labels).alias("label"),
+                      "counties", (F.col("counties") / F.col("_all")).alias("share"))

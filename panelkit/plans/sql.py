@@ -252,6 +252,19 @@ corr AS (
   FROM long_pairs GROUP BY Commodity, var_a, var_b)"""
 
 REFERENCE_SQL: dict[str, str] = {
+    "weather_coverage": f"""WITH {_FETCHES},
+kept AS (SELECT * FROM latest WHERE year IN {_YEARS} AND datatype IN {_MEASURES} AND value IS NOT NULL),
+per_key AS (
+  SELECT FIPS, year, count(DISTINCT station) AS stations, count(*) AS records,
+         count(DISTINCT datatype) AS measures
+  FROM kept GROUP BY FIPS, year),
+grid AS (
+  SELECT g.FIPS, y.year FROM (SELECT DISTINCT FIPS FROM county_geo) g
+  CROSS JOIN (VALUES (2012), (2017)) y(year))
+SELECT grid.FIPS, CAST(grid.year AS INTEGER) AS year, coalesce(p.stations, 0) AS stations,
+       coalesce(p.records, 0) AS records, CAST(6 - coalesce(p.measures, 0) AS INTEGER) AS imputed
+FROM grid LEFT JOIN per_key p ON grid.FIPS = p.FIPS AND grid.year = p.year""",
+
     "compact_currency": f"""
 SELECT Value, amount, {_compact('amount')} AS label
 FROM (SELECT Value, {_parse_number('Value')} AS amount FROM ag_census)""",
@@ -601,6 +614,12 @@ SELECT FIPS, Commodity, value_rng, {_VALUE_LABEL.format(c='value_rng')} AS value
        unemployment_rng, {_UNEMPLOYMENT_LABEL.format(c='unemployment_rng')} AS unemployment_label
 FROM b""",
 
+    "county_change_summary": f"""WITH {_CHANGES},
+coded AS (SELECT Commodity, {_bin('Value_Change', *_BINS['Value_Change'])} AS code FROM changes)
+SELECT Commodity, code, {_VALUE_LABEL.format(c='code')} AS label, count(*) AS counties,
+       count(*) / sum(count(*)) OVER (PARTITION BY Commodity) AS share
+FROM coded GROUP BY Commodity, code""",
+
     "choropleth_table": f"""WITH {_CHANGES},{_MAP_REGIONS},
 v AS (
   SELECT m.Commodity, m.FIPS, c.Value_Change, m.has_polygon,

@@ -7,8 +7,6 @@ the panel jobs build the imputed county-by-year table.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,5 +140,22 @@ def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run_available(table_path(data_dir, "weather_responses"))
 
 
-def quarantine_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return posixpath.join(output_path(spark, "quarantine", source_tag(data_dir)), name)
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county of the geography and study year: stations and records behind the panel.
+
+    ``stations`` counts distinct stations and ``records`` the non-null study-measure
+    records of the county's latest usable fetch; ``imputed`` counts the measures
+    with no record, which the panel fills with pooled medians.
+    """
+    t = Tables(spark, data_dir)
+    kept = study_observations(latest_observations(spark, data_dir)).where(F.col("value").isNotNull())
+    per_key = kept.groupBy("FIPS", "year").agg(
+        F.count_distinct("station").alias("stations"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("datatype").alias("_measures"))
+    grid = reshape.pad_missing_keys(per_key, t.county_geo, "FIPS", "year", STUDY_YEARS)
+    return grid.select(
+        "FIPS", F.col("year").cast("int").alias("year"),
+        F.coalesce("stations", F.lit(0)).cast("long").alias("stations"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        (F.lit(len(WEATHER_MEASURES)) - F.coalesce("_measures", F.lit(0))).cast("int").alias("imputed"))
