@@ -16,6 +16,19 @@ from panelkit.functions.text import extract_year
 from panelkit.sources.schemas import WEATHER_PAYLOAD
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over all cores before the CPU-heavy payload parse.
+
+    A few large row groups can arrive as fewer scan partitions than the cluster
+    has cores; then a round-robin repartition of the raw rows is cheaper than
+    parsing on a few cores. With enough scan partitions the input is left as is.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def parse_payload(payload: Column | str) -> Column:
     """The payload as a struct of ``metadata`` and ``results``; null fields when malformed."""
     p = F.col(payload) if isinstance(payload, str) else payload
@@ -59,7 +72,7 @@ def flatten_observations(responses: DataFrame, key: str = "FIPS", payload: str =
     Columns: ``key``, the ``keep`` columns of the fetch, ``date``, ``year``,
     ``datatype``, ``station`` and ``value`` (double, null when absent or not a number).
     """
-    fetches = (responses
+    fetches = (spread(responses)
                .select(key, *keep, parse_payload(payload)["results"].alias("results"))
                .where(F.size("results") > 0))
     return records_of(fetches, key, keep)
@@ -73,7 +86,7 @@ def latest_usable_fetches(responses: DataFrame, key: str = "FIPS", payload: str
     region in each partition before the shuffle (map-side), so the shuffle moves
     at most one parsed response per region and partition.
     """
-    parsed = (responses
+    parsed = (spread(responses)
               .select(key, "requested_at", "fetched_at", parse_payload(payload)["results"].alias("results"))
               .where(F.size("results") > 0))
     best = F.max_by(F.struct("requested_at", "fetched_at", "results"), F.col("requested_at"))
