@@ -139,10 +139,14 @@ def fact_order() -> list[F.Column]:
             -F.col("Value")]
 
 
-def build_dollar_facts(census: DataFrame, geo: DataFrame, indicators: DataFrame,
-                       weather_panel: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(facts, removed): one dollar row per (Year, FIPS, Commodity) and the rows dropped."""
-    rows = dollar_candidates(census, geo, indicators, weather_panel)
+def dedupe_dollar_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(facts, removed) from dollar candidates: one row per (Year, FIPS, Commodity)."""
     kept, removed = dedupe_first(rows, ["Year", "FIPS", "Commodity"], fact_order(),
                                  list(FACT_COLUMNS) + ["Data_Item", "Domain"])
     return kept.select(*FACT_COLUMNS), removed
+
+
+def build_dollar_facts(census: DataFrame, geo: DataFrame, indicators: DataFrame,
+                       weather_panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(facts, removed): one dollar row per (Year, FIPS, Commodity) and the rows dropped."""
+    return dedupe_dollar_rows(dollar_candidates(census, geo, indicators, weather_panel))

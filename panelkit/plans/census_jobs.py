@@ -270,16 +270,25 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dollar facts --------------------------------------------------------------------
 
-def dollar_fact_frames(spark: SparkSession, data_dir: str):
-    """(facts, removed) as plans over the raw tables.
+def dollar_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dollar rows before de-duplication, as a plan over the raw tables.
 
     The weather panel's expensive part (parsing every payload) is checkpointed
     inside the panel build, so the joins here never repeat it.
     """
     t = Tables(spark, data_dir)
-    panel = weather_panel_frame(spark, data_dir)
     indicators = census.county_indicators(t.county_population, t.county_unemployment)
-    return census.build_dollar_facts(t.ag_census, t.county_geo, indicators, panel)
+    return census.dollar_candidates(t.ag_census, t.county_geo, indicators,
+                                    weather_panel_frame(spark, data_dir))
+
+
+def dollar_fact_frames(spark: SparkSession, data_dir: str, reuse: bool = False):
+    """(facts, removed). With ``reuse`` the candidate rows are checkpointed first, for
+    jobs that read both halves (each half would otherwise rescan the census)."""
+    rows = dollar_candidate_rows(spark, data_dir)
+    if reuse:
+        rows = materialize(rows)
+    return census.dedupe_dollar_rows(rows)
 
 
 def dollar_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +300,7 @@ def dollar_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, withheld = census.ingest_census(t.ag_census)
     withheld.write.mode("overwrite").parquet(_store(spark, data_dir, "census_quarantine"))
-    facts, removed = dollar_fact_frames(spark, data_dir)
+    facts, removed = dollar_fact_frames(spark, data_dir, reuse=True)
     removed.write.mode("overwrite").parquet(_store(spark, data_dir, "dollar_facts_removed"))
     return io.save_table(facts, "dollar_facts", _store(spark, data_dir, "dollar_facts"))
 
@@ -304,16 +313,13 @@ def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dollar row before de-duplication, flagged kept or removed; removed rows are stored."""
-    t = Tables(spark, data_dir)
-    panel = weather_panel_frame(spark, data_dir)
-    indicators = census.county_indicators(t.county_population, t.county_unemployment)
-    rows = census.dollar_candidates(t.ag_census, t.county_geo, indicators, panel)
+    rows = materialize(dollar_candidate_rows(spark, data_dir))
     cols = ["Year", "FIPS", "Commodity", "Data_Item", "Domain", "Value"]
-    kept, removed = reshape.dedupe_first(rows, ["Year", "FIPS", "Commodity"], census.fact_order(),
-                                         list(census.FACT_COLUMNS) + ["Data_Item", "Domain"])
+    kept_rows, removed = reshape.dedupe_first(rows, ["Year", "FIPS", "Commodity"], census.fact_order(),
+                                              list(census.FACT_COLUMNS) + ["Data_Item", "Domain"])
     removed_path = _store(spark, data_dir, "dollar_facts_removed")
     removed.write.mode("overwrite").parquet(removed_path)
-    return (kept.select(*cols).withColumn("kept", F.lit(True))
+    return (kept_rows.select(*cols).withColumn("kept", F.lit(True))
             .unionByName(spark.read.parquet(removed_path).select(*cols).withColumn("kept", F.lit(False))))
 
 
@@ -374,7 +380,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(with_ind).alias("indicators"),
         F.count_if(with_wx).alias("weather"),
         F.count_if(with_wx & (F.col("DataUnit") == "$")).alias("dollar")).first()
-    facts, removed = dollar_fact_frames(spark, data_dir)
+    facts, removed = dollar_fact_frames(spark, data_dir, reuse=True)
     deduplicated, n_removed = facts.count(), removed.count()
     counts = [("raw", first["raw"]), ("suppressed", first["suppressed"]),
               ("numeric", first["raw"] - first["suppressed"]),
