@@ -14,7 +14,7 @@ from panelkit.functions.bins import PRESETS, label_code
 from panelkit.operators import clean, geo, joins, ordering, reshape, stats
 from panelkit.plans.census import FACT_MEASURES
 from panelkit.plans.census_jobs import dollar_fact_frames
-from panelkit.session import materialize, output_path, source_tag
+from panelkit.session import fresh_path, materialize, source_tag
 from panelkit.sources import io
 from panelkit.sources.tables import Tables
 
@@ -79,7 +79,7 @@ def commodity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_count", "current_total",
         numeric.compact_currency("current_total").alias("current_label"),
         "pct_change", F.row_number().over(w).alias("rank"))
-    return io.write_parquet(ranked, output_path(spark, "tables", source_tag(data_dir), "commodity_totals"))
+    return io.write_parquet(ranked, fresh_path(spark, "tables", source_tag(data_dir), "commodity_totals"))
 
 
 def state_commodity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,13 @@ def changes_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent changes 2012 to 2017 of value and eight indicators per county and commodity."""
-    return changes_from_facts(_facts(spark, data_dir))
+    """Percent changes 2012 to 2017 of value and eight indicators per county and commodity.
+
+    The change table is written below the work folder and returned as read back,
+    so the map and statistics jobs built on it start from the stored table.
+    """
+    changes = changes_from_facts(_facts(spark, data_dir))
+    return io.write_parquet(changes, fresh_path(spark, "tables", source_tag(data_dir), "county_changes"))
 
 
 def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +182,7 @@ def select_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moments_of(materialize(county_changes(spark, data_dir)))
+    return moments_of(county_changes(spark, data_dir))
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +207,14 @@ def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every commodity's coefficients written as the model table, replacing it, and read back."""
+    """Every commodity's coefficients saved as the model table ``value_change_model``.
+
+    Each run writes a new version and re-points the table name at it, so a
+    second run gives the same table, not a doubled one.
+    """
     coefficients = ols_coefficients(spark, data_dir).select("Commodity", "term", "n", "estimate")
-    return io.write_parquet(coefficients, output_path(spark, "models", source_tag(data_dir), "value_change"))
+    return io.save_table(coefficients, "value_change_model",
+                         fresh_path(spark, "models", source_tag(data_dir), "value_change"))
 
 
 # Bins and maps -----------------------------------------------------------------------
@@ -272,8 +282,8 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     commodity: counties with changes, fitted rows, chosen predictors and R².
     """
     t = Tables(spark, data_dir)
-    root = output_path(spark, "report", source_tag(data_dir))
-    changes = materialize(county_changes(spark, data_dir))
+    root = fresh_path(spark, "report", source_tag(data_dir), "run")
+    changes = county_changes(spark, data_dir)
     corr = materialize(correlations_of(changes))
     moments = materialize(moments_of(changes, corr))
     outputs = {
@@ -288,7 +298,7 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "prediction_grid": stats.prediction_grid(moments, ["Commodity"], steps=11),
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
     counties = changes.groupBy("Commodity").agg(F.count(F.lit(1)).alias("counties"))
     anova = spark.read.parquet(f"{root}/anova").select("Commodity", "n", "r_square")
     chosen = moments.select("Commodity", "predictor1", "predictor2")

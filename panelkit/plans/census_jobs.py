@@ -16,7 +16,7 @@ from panelkit.operators.median import fill_with_medians
 from panelkit.operators.ordering import row_positions
 from panelkit.plans import census
 from panelkit.plans.weather_jobs import weather_panel_frame
-from panelkit.session import materialize, output_path, source_tag
+from panelkit.session import fresh_path, materialize, source_tag
 from panelkit.sources import io
 from panelkit.sources.schemas import CENSUS_COLUMNS
 from panelkit.sources.tables import Tables
@@ -28,7 +28,7 @@ UNUSED_CENSUS_COLUMNS = ("Program", "Period", "Week_Ending", "Geo_Level", "State
 
 
 def _store(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    return output_path(spark, "tables", source_tag(data_dir), *parts)
+    return fresh_path(spark, "tables", source_tag(data_dir), *parts)
 
 
 # Column-level jobs -------------------------------------------------------------
@@ -96,8 +96,8 @@ def split_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
     kept, withheld = clean.split_suppressed(rows, "Value")
     kept_path = _store(spark, data_dir, "census_values")
     withheld_path = _store(spark, data_dir, "census_suppressed")
-    kept.write.mode("overwrite").parquet(kept_path)
-    withheld.write.mode("overwrite").parquet(withheld_path)
+    kept.write.mode("errorifexists").parquet(kept_path)
+    withheld.write.mode("errorifexists").parquet(withheld_path)
     return (spark.read.parquet(kept_path).withColumn("suppressed", F.lit(False))
             .unionByName(spark.read.parquet(withheld_path).withColumn("suppressed", F.lit(True))))
 
@@ -146,7 +146,7 @@ def compare_totals(spark: SparkSession, data_dir: str, base: int = 2012, current
 def census_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed census rows; withheld cells go to a quarantine table, the rest is stored."""
     clean_rows, withheld = census.ingest_census(Tables(spark, data_dir).ag_census)
-    withheld.write.mode("overwrite").parquet(_store(spark, data_dir, "census_quarantine"))
+    withheld.write.mode("errorifexists").parquet(_store(spark, data_dir, "census_quarantine"))
     return io.save_table(clean_rows, "census_clean", _store(spark, data_dir, "census_clean"))
 
 
@@ -299,9 +299,9 @@ def dollar_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     _, withheld = census.ingest_census(t.ag_census)
-    withheld.write.mode("overwrite").parquet(_store(spark, data_dir, "census_quarantine"))
+    withheld.write.mode("errorifexists").parquet(_store(spark, data_dir, "census_quarantine"))
     facts, removed = dollar_fact_frames(spark, data_dir, reuse=True)
-    removed.write.mode("overwrite").parquet(_store(spark, data_dir, "dollar_facts_removed"))
+    removed.write.mode("errorifexists").parquet(_store(spark, data_dir, "dollar_facts_removed"))
     return io.save_table(facts, "dollar_facts", _store(spark, data_dir, "dollar_facts"))
 
 
@@ -318,7 +318,7 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_rows, removed = reshape.dedupe_first(rows, ["Year", "FIPS", "Commodity"], census.fact_order(),
                                               list(census.FACT_COLUMNS) + ["Data_Item", "Domain"])
     removed_path = _store(spark, data_dir, "dollar_facts_removed")
-    removed.write.mode("overwrite").parquet(removed_path)
+    removed.write.mode("errorifexists").parquet(removed_path)
     return (kept_rows.select(*cols).withColumn("kept", F.lit(True))
             .unionByName(spark.read.parquet(removed_path).select(*cols).withColumn("kept", F.lit(False))))
 

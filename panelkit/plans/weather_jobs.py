@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from panelkit.functions.numeric import round_half_even as round_even
 from panelkit.operators import clean, joins, reshape
 from panelkit.plans.weather import STUDY_YEARS, WEATHER_MEASURES, build_weather_panel, study_observations
-from panelkit.session import output_path, run_path, source_tag
+from panelkit.session import fresh_path, run_path, source_tag
 from panelkit.sources import io
 from panelkit.sources import weather as ws
 from panelkit.sources.tables import Tables, table_path
@@ -115,9 +115,9 @@ def weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed county-by-year weather panel; failed fetches are listed and the panel
     is also written as a headered CSV folder."""
     tag = source_tag(data_dir)
-    failed_payloads(spark, data_dir).write.mode("overwrite").parquet(
-        output_path(spark, "weather", tag, "failed_fetches"))
-    csv_path = output_path(spark, "weather", tag, "panel_csv")
+    failed_payloads(spark, data_dir).write.mode("errorifexists").parquet(
+        fresh_path(spark, "weather", tag, "failed_fetches"))
+    csv_path = fresh_path(spark, "weather", tag, "panel_csv")
     io.write_csv(weather_panel_frame(spark, data_dir), csv_path)
     return io.read_csv(spark, csv_path, PANEL_SCHEMA)
 
@@ -128,8 +128,8 @@ def approx_weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the panel as a headered CSV folder, replacing it, and read it back."""
-    path = output_path(spark, "weather", source_tag(data_dir), "panel_csv")
+    """Write the panel as a headered CSV folder (a new one per run) and read it back."""
+    path = fresh_path(spark, "weather", source_tag(data_dir), "panel_csv")
     io.write_csv(weather_panel_frame(spark, data_dir), path)
     return io.read_csv(spark, path, PANEL_SCHEMA)
 

@@ -88,6 +88,16 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder below the work folder: the last part gets a unique suffix.
+
+    Jobs write every output to a fresh folder, so nothing written earlier is
+    ever overwritten or removed.
+    """
+    *head, last = parts
+    return output_path(spark, *head, f"{last}-{uuid.uuid4().hex[:12]}")
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate results of one run."""
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

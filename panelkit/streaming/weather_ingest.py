@@ -10,13 +10,15 @@ Responses are read as a file stream in arrival order. Each micro-batch
 3. merges the candidates into the previous state: a region's rows are
    replaced only when the candidate was *requested* later than the fetch held,
    so a late-arriving older response never overwrites a newer one;
-4. writes the new state as a new version folder named by the batch id.
+4. writes the new state as a new version folder named by the batch id and a
+   unique attempt suffix.
 
 Every write of batch ``b`` depends only on the batch's rows and the last
-version committed before ``b``, and replaces the folders of ``b``. A batch
-replayed after a failure therefore rewrites the same result, and the stream's
-checkpoint makes sure each input file belongs to exactly one batch: no loss
-and no double counting across stops and restarts.
+version committed before ``b``. A batch replayed after a failure writes a new
+attempt folder with the same content; readers take one committed attempt per
+batch, so nothing is ever overwritten or deleted. The stream's checkpoint makes
+sure each input file belongs to exactly one batch: no loss and no double
+counting across stops and restarts.
 
 The state holds one row per region (its latest usable fetch, without payload)
 and the flattened records of those fetches.
@@ -25,6 +27,7 @@ and the flattened records of those fetches.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,24 +65,29 @@ class WeatherIngest:
     def quarantine_path(self) -> str:
         return posixpath.join(self.root, "quarantine")
 
-    def _version_path(self, batch_id: int, part: str) -> str:
-        return posixpath.join(self.root, "state", f"v{batch_id:012d}", part)
+    def _attempt(self, batch_id: int) -> str:
+        return f"v{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
-    def committed_versions(self) -> list[int]:
-        """Batch ids whose state is completely written (observations committed)."""
-        fs, base = _fs(self.spark, posixpath.join(self.root, "state"))
+    def _committed(self, folder: str, marker_part: str | None) -> dict[int, str]:
+        """Batch id -> one committed attempt folder below ``folder``."""
+        fs, base = _fs(self.spark, folder)
         if not fs.exists(base):
-            return []
-        out = []
-        for status in fs.listStatus(base):
+            return {}
+        out: dict[int, str] = {}
+        for status in sorted(fs.listStatus(base), key=lambda st: st.getPath().getName()):
             name = status.getPath().getName()
             if not name.startswith("v"):
                 continue
-            marker = posixpath.join(status.getPath().toString(), "observations", "_SUCCESS")
+            path = status.getPath().toString()
+            marker = posixpath.join(path, marker_part, "_SUCCESS") if marker_part else posixpath.join(path, "_SUCCESS")
             mfs, mp = _fs(self.spark, marker)
             if mfs.exists(mp):
-                out.append(int(name[1:]))
-        return sorted(out)
+                out.setdefault(int(name[1:13]), path)
+        return out
+
+    def committed_versions(self) -> list[int]:
+        """Batch ids whose state is completely written (observations committed)."""
+        return sorted(self._committed(posixpath.join(self.root, "state"), "observations"))
 
     # State ------------------------------------------------------------------
     def _empty_latest(self) -> DataFrame:
@@ -92,12 +100,13 @@ class WeatherIngest:
                 "datatype string, station string, value double")
 
     def _state_before(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        earlier = [v for v in self.committed_versions() if v < batch_id]
+        versions = self._committed(posixpath.join(self.root, "state"), "observations")
+        earlier = [v for v in versions if v < batch_id]
         if not earlier:
             return self._empty_latest(), self._empty_observations()
-        v = earlier[-1]
-        return (self.spark.read.parquet(self._version_path(v, "latest")),
-                self.spark.read.parquet(self._version_path(v, "observations")))
+        path = versions[max(earlier)]
+        return (self.spark.read.parquet(posixpath.join(path, "latest")),
+                self.spark.read.parquet(posixpath.join(path, "observations")))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the state (idempotent for a given batch id)."""
@@ -107,8 +116,8 @@ class WeatherIngest:
                               ws.failure_reason("payload", parsed).alias("reason"))
         (tagged.where(F.col("reason").isNotNull())
          .select(key, "requested_at", "fetched_at", "http_status", "reason")
-         .write.mode("overwrite")
-         .parquet(posixpath.join(self.quarantine_path, f"batch={batch_id}")))
+         .write.mode("errorifexists")
+         .parquet(posixpath.join(self.quarantine_path, self._attempt(batch_id))))
 
         fetches = tagged.where(F.col("reason").isNull())
         candidates = (fetches.groupBy(key)
@@ -127,8 +136,9 @@ class WeatherIngest:
         observations = (prev_obs.join(newer.select(key), key, "left_anti")
                         .unionByName(fresh.select(key, "requested_at", "fetched_at", "year",
                                                   "datatype", "station", "value")))
-        latest.write.mode("overwrite").parquet(self._version_path(batch_id, "latest"))
-        observations.write.mode("overwrite").parquet(self._version_path(batch_id, "observations"))
+        target = posixpath.join(self.root, "state", self._attempt(batch_id))
+        latest.write.mode("errorifexists").parquet(posixpath.join(target, "latest"))
+        observations.write.mode("errorifexists").parquet(posixpath.join(target, "observations"))
 
     # Running ----------------------------------------------------------------
     def start(self, source: str, max_files_per_trigger: int | None = None,
@@ -158,12 +168,17 @@ class WeatherIngest:
 
     def observations(self) -> DataFrame:
         """Flattened records of each region's latest usable fetch, as of the last committed batch."""
-        versions = self.committed_versions()
+        versions = self._committed(posixpath.join(self.root, "state"), "observations")
         if not versions:
             return self._empty_observations().select(*OBSERVATION_COLUMNS)
-        obs = self.spark.read.parquet(self._version_path(versions[-1], "observations"))
+        obs = self.spark.read.parquet(posixpath.join(versions[max(versions)], "observations"))
         return obs.select(*OBSERVATION_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """All unusable fetches seen so far, with their reasons."""
-        return self.spark.read.parquet(self.quarantine_path)
+        """All unusable fetches seen so far, with their reasons (one attempt per batch)."""
+        paths = list(self._committed(self.quarantine_path, None).values())
+        if not paths:
+            return self.spark.createDataFrame(
+                [], f"{self.key} bigint, requested_at timestamp, fetched_at timestamp, "
+                    "http_status int, reason string")
+        return self.spark.read.parquet(*paths)
