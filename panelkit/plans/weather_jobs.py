@@ -25,14 +25,19 @@ PANEL_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in WEATHER_MEASURES])
 
 
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw responses, spread over all cores when the scan yields too few partitions."""
+    return ws.spread(Tables(spark, data_dir).weather_responses)
+
+
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of each county's latest usable fetch."""
-    return ws.latest_observations(Tables(spark, data_dir).weather_responses)
+    return ws.latest_observations(responses(spark, data_dir))
 
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every usable fetch, repeats kept."""
-    obs = ws.flatten_observations(Tables(spark, data_dir).weather_responses)
+    obs = ws.flatten_observations(responses(spark, data_dir))
     return obs.select("FIPS", "fetched_at", "date", "year", "datatype", "station", "value")
 
 
@@ -108,7 +113,7 @@ def pad_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_panel_frame(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """The imputed weather panel as a lazy plan."""
     t = Tables(spark, data_dir)
-    return build_weather_panel(t.weather_responses, t.county_geo, exact_median=exact)
+    return build_weather_panel(responses(spark, data_dir), t.county_geo, exact_median=exact)
 
 
 def weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:

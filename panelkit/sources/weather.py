@@ -22,6 +22,7 @@ def spread(responses: DataFrame) -> DataFrame:
     A few large row groups can arrive as fewer scan partitions than the cluster
     has cores; then a round-robin repartition of the raw rows is cheaper than
     parsing on a few cores. With enough scan partitions the input is left as is.
+    Apply it to a table scan: counting its partitions only plans the scan.
     """
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() < cores:
@@ -72,7 +73,7 @@ def flatten_observations(responses: DataFrame, key: str = "FIPS", payload: str =
     Columns: ``key``, the ``keep`` columns of the fetch, ``date``, ``year``,
     ``datatype``, ``station`` and ``value`` (double, null when absent or not a number).
     """
-    fetches = (spread(responses)
+    fetches = (responses
                .select(key, *keep, parse_payload(payload)["results"].alias("results"))
                .where(F.size("results") > 0))
     return records_of(fetches, key, keep)
@@ -86,7 +87,7 @@ def latest_usable_fetches(responses: DataFrame, key: str = "FIPS", payload: str
     region in each partition before the shuffle (map-side), so the shuffle moves
     at most one parsed response per region and partition.
     """
-    parsed = (spread(responses)
+    parsed = (responses
               .select(key, "requested_at", "fetched_at", parse_payload(payload)["results"].alias("results"))
               .where(F.size("results") > 0))
     best = F.max_by(F.struct("requested_at", "fetched_at", "results"), F.col("requested_at"))
