@@ -109,30 +109,36 @@ def changes_from_facts(facts: DataFrame) -> DataFrame:
                                FACT_MEASURES, CHANGE_DESCRIPTORS, unit=0.2, names=CHANGE_NAMES)
 
 
+def changes_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county change table as a plan over the raw tables (nothing written)."""
+    return changes_from_facts(_facts(spark, data_dir))
+
+
 def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent changes 2012 to 2017 of value and eight indicators per county and commodity.
 
     The change table is written below the work folder and returned as read back,
-    so the map and statistics jobs built on it start from the stored table.
+    so later map and statistics runs can start from the stored table; the full
+    report checkpoints it and shares it between all of its outputs.
     """
-    changes = changes_from_facts(_facts(spark, data_dir))
-    return io.write_parquet(changes, fresh_path(spark, "tables", source_tag(data_dir), "county_changes"))
+    return io.write_parquet(changes_frame(spark, data_dir),
+                            fresh_path(spark, "tables", source_tag(data_dir), "county_changes"))
 
 
 def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns 9 and 10 of the change table (the study's fixed predictor choice)."""
-    return clean.select_by_position(county_changes(spark, data_dir), 9, 10)
+    return clean.select_by_position(changes_frame(spark, data_dir), 9, 10)
 
 
 def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change table with every missing change replaced by 0.1."""
-    changes = county_changes(spark, data_dir).select("FIPS", "Commodity", *CHANGE_VARIABLES)
+    changes = changes_frame(spark, data_dir).select("FIPS", "Commodity", *CHANGE_VARIABLES)
     return clean.fill_numeric(changes, 0.1, CHANGE_VARIABLES)
 
 
 def sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's change rows numbered 1, 3, 5, ... in county order."""
-    changes = county_changes(spark, data_dir).select("Commodity", "FIPS")
+    changes = changes_frame(spark, data_dir).select("Commodity", "FIPS")
     return ordering.sequence_key(changes, ["Commodity"], ["FIPS"], start=1, step=2, name="seq") \
         .select("Commodity", "FIPS", F.col("seq").cast("long"))
 
@@ -157,17 +163,17 @@ def moments_of(changes: DataFrame, corr: DataFrame | None = None) -> DataFrame:
 
 def commodity_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """N, mean, standard deviation, sum, min and max of the nine changes per commodity."""
-    return statistics_of(county_changes(spark, data_dir))
+    return statistics_of(changes_frame(spark, data_dir))
 
 
 def scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete (predictor, x, y) points of value change against each predictor."""
-    return stats.scatter_pairs(county_changes(spark, data_dir), ["Commodity"], ["FIPS"], TARGET, PREDICTORS)
+    return stats.scatter_pairs(changes_frame(spark, data_dir), ["Commodity"], ["FIPS"], TARGET, PREDICTORS)
 
 
 def commodity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 9 × 9 Pearson matrix with pairwise N and p per commodity."""
-    return correlations_of(county_changes(spark, data_dir))
+    return correlations_of(changes_frame(spark, data_dir))
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +188,7 @@ def select_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moments_of(county_changes(spark, data_dir))
+    return moments_of(materialize(changes_frame(spark, data_dir)))
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +232,7 @@ def bins_of(changes: DataFrame) -> DataFrame:
 
 def bin_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range codes 1 to 6 of all nine changes per county and commodity."""
-    return bins_of(county_changes(spark, data_dir))
+    return bins_of(changes_frame(spark, data_dir))
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,13 +248,13 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-change bins, labels and colours for every county on every commodity's map."""
     t = Tables(spark, data_dir)
-    return geo.choropleth_table(county_changes(spark, data_dir), t.county_boundaries)
+    return geo.choropleth_table(changes_frame(spark, data_dir), t.county_boundaries)
 
 
 def change_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and colours of all nine changes, every commodity, one long table."""
     t = Tables(spark, data_dir)
-    return geo.change_maps(county_changes(spark, data_dir), t.county_boundaries, CHANGE_VARIABLES)
+    return geo.change_maps(changes_frame(spark, data_dir), t.county_boundaries, CHANGE_VARIABLES)
 
 
 def project_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +272,7 @@ def match_merge(spark: SparkSession, data_dir: str, commodity: str = "CATTLE") -
     """Cattle value changes attached to every boundary vertex (full outer on the county code)."""
     t = Tables(spark, data_dir)
     vertices = t.county_boundaries.withColumn("FIPS", geo.region_code())
-    changes = county_changes(spark, data_dir).where(F.col("Commodity") == commodity).select(
+    changes = changes_frame(spark, data_dir).where(F.col("Commodity") == commodity).select(
         "FIPS", "Value_Change")
     merged = joins.match_merge(vertices, changes, "FIPS")
     return merged.select("FIPS", "state", "county", "segment", "vertex_seq", "lon", "lat", "Value_Change")
@@ -283,7 +289,7 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     root = fresh_path(spark, "report", source_tag(data_dir), "run")
-    changes = county_changes(spark, data_dir)
+    changes = materialize(changes_frame(spark, data_dir))
     corr = materialize(correlations_of(changes))
     moments = materialize(moments_of(changes, corr))
     outputs = {
@@ -313,7 +319,7 @@ def county_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share`` is the range's fraction of the commodity's counties with a change
     row (a null change has no range and is counted under a null code).
     """
-    coded = bins_of(county_changes(spark, data_dir)).select("Commodity", "value_rng")
+    coded = bins_of(changes_frame(spark, data_dir)).select("Commodity", "value_rng")
     counts = coded.groupBy("Commodity", "value_rng").agg(F.count(F.lit(1)).alias("counties"))
     totals = coded.groupBy("Commodity").agg(F.count(F.lit(1)).alias("_all"))
     out = counts.join(totals, "Commodity")
