@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.blocks import gathered, in_pieces, pieces, spanning_links
 from panelkit.llm.components import connected_components
 from panelkit.llm.storage import stored
 from panelkit.llm.word_hashes import mix, shingle_sets
@@ -75,30 +76,55 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "print_a", "print_b", "sketch"])
 
 
-def _estimated(least: float):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                           for i in (2, 3))
-            sizes = [batch.column(i).to_numpy().astype(float) for i in (4, 5)]
-            close = np.concatenate([estimate_similarity(left[k:k + 1000], right[k:k + 1000], sizes[0][k:k + 1000],
-                                                        sizes[1][k:k + 1000]) >= least
-                                    for k in range(0, batch.num_rows, 1000)])
-            yield batch.select([0, 1]).filter(pa.array(close))
-    return keep
+def _likely(least: float):
+    """Links within each piece between sketches whose estimated similarity is ``least`` or more."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in pieces(batches):
+            ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy().astype(float)
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            links = []
+            for at, end in zip(bounds[:-1], bounds[1:]):
+                own, size = sketches[at:end], sizes[at:end]
+
+                def matches(i: int, rest: np.ndarray) -> np.ndarray:
+                    return estimate_similarity(own[i][None, :], own[rest], size[i], size[rest]) >= least
+
+                links += [(at + i, at + j) for i, j in spanning_links(end - at, matches)]
+            yield _link_batch(ids, links)
+    return link
 
 
 def _confirmed(percent: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.select([0, 1]).append_column("linked", pa.array(linked, pa.bool_()))
-    return keep
+    """Links within each piece between texts whose full shingle sets are similar enough."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in pieces(batches):
+            ids, links = table.column("id").to_numpy(), []
+            texts = table.column("text").combine_chunks()
+            for at, end in zip(bounds[:-1], bounds[1:]):
+                sets = list(shingle_sets(texts[at:end]))
+                size = np.array([len(x) for x in sets])
+                number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+                starts = np.concatenate(([0], np.cumsum(size)))
+                marked = np.zeros(int(number.max()) + 1, dtype=bool)
+
+                def matches(i: int, rest: np.ndarray) -> np.ndarray:
+                    own = number[starts[i]:starts[i + 1]]
+                    marked[own] = True
+                    if len(rest) > 0.3 * len(size):
+                        both = np.add.reduceat(marked[number], starts[:-1], dtype=np.int64)[rest]
+                    else:
+                        both = np.array([np.count_nonzero(marked[number[starts[j]:starts[j + 1]]]) for j in rest])
+                    marked[own] = False
+                    return 100 * both >= percent * (size[i] + size[rest] - both)
+
+                links += [(at + i, at + j) for i, j in spanning_links(end - at, matches)]
+            yield _link_batch(ids, links)
+    return link
+
+
+def _link_batch(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    ends = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -110,9 +136,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     or without words have no shingles and link with nothing. Repeated rows link
     with one another; rows without ``doc_id`` stay alone with a null component.
 
-    Equal sets form one class first, so copies cost one row each. Within a bucket
-    every class meets one leader; only classes that this leaves in different
-    components meet each other, and every such pair is checked.
+    Equal sets form one class first, so copies cost one row each. Documents that
+    share a band of registers and whose sketches look similar form clusters, and
+    within a cluster all full sets meet, in pieces of bounded size.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -127,37 +153,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     width = 2 * BAND_REGISTERS
     banded = sets.select(F.col("doc_id").alias("id"), F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("sketch", 1 + i * width, width)) for i in range(BANDS)])).alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("leader")).where("n > 1")
-    buckets = stored(banded.join(shared.drop("n"), "band"), "buckets")
-    wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                   .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"), "candidates")
-
-    def checked(pairs: DataFrame, name: str) -> DataFrame:
-        def side(key: str, *columns: str) -> DataFrame:
-            return texts.select(F.col("doc_id").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in columns])
-
-        close = (pairs.join(side("a", "sketch", "n_shingles"), "a").join(side("b", "sketch", "n_shingles"), "b")
-                 .select("a", "b", "a_sketch", "b_sketch", "a_n_shingles", "b_n_shingles")
-                 .mapInArrow(_estimated(percent / 100 - MARGIN), "a long, b long"))
-        return stored(close.join(side("a", "text"), "a").join(side("b", "text"), "b")
-                      .select("a", "b", "a_text", "b_text")
-                      .mapInArrow(_confirmed(percent), "a long, b long, linked boolean"), name)
-
-    first = checked(buckets.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-                    .distinct(), "leader_links")
-    found = connected_components(first.where("linked"))
-    placed = buckets.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("band")
-    placed = stored(placed.join(split, "band", "left_semi"), "split_buckets")
-    other = placed.select("band", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    rest = (placed.withColumnRenamed("id", "a").join(other, "band").where("component < b_component")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(first.select("a", "b"), ["a", "b"], "left_anti"))
-    second = checked(rest, "other_links")
-    found = connected_components(first.unionByName(second).where("linked").select("a", "b"))
+    shared = in_pieces(banded, "band", "id").select("piece", "id").join(
+        sets.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
+    likely = gathered(shared).mapInArrow(_likely(percent / 100 - MARGIN), "a long, b long")
+    clusters = connected_components(likely)
+    texts = docs.withColumnRenamed("doc_id", "id").join(clusters.withColumnRenamed("node", "id"), "id")
+    compared = in_pieces(texts.dropDuplicates(["id"]), "component", "id").select("piece", "id", "text")
+    found = connected_components(gathered(compared).mapInArrow(_confirmed(percent), "a long, b long"))
 
     placed = members.distinct().join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))
