@@ -38,7 +38,8 @@ def balanced_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     own = Window.partitionBy("part").orderBy("doc_id", "text_crc32", "size")
     start = F.col("bytes_before") + F.sum("size").over(own.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     # A document belongs where its middle byte falls.
-    shard = F.floor((start * 2 + F.col("size")) * shards / (2 * F.lit(whole))).cast("int")
+    middle = (start * 2 + F.col("size")).cast("double")
+    shard = F.floor(middle * shards / (2.0 * whole)).cast("int")
     placed = dealt.join(offsets, "part").select(
         "doc_id", "size", "text_crc32", shard.alias("shard"),
         (F.col("rows_before") + F.row_number().over(own) - 1).alias("row"))
