@@ -70,9 +70,21 @@ def compact_currency(c: ColumnOrName) -> Column:
     )
 
 
+#: Values are added up as multiples of this plus a rest, each in decimals that hold it exactly.
+_PART = 2.0 ** 40
+
+
 def money_sum(c: ColumnOrName) -> Column:
-    """Sum of money values in exact decimals, so totals do not depend on row order."""
-    return F.sum(_col(c).cast("decimal(38,6)")).cast("double")
+    """Sum of money values in exact decimals, so totals do not depend on row order.
+
+    Every value is split into a multiple of 2**40 and a rest with up to 18 decimals, so
+    amounts up to about 1e49 keep all digits of a double. A larger one gives a null total.
+    """
+    x = _col(c)
+    whole = F.rint(x / _PART)
+    rest = F.sum((x - whole * _PART).try_cast("decimal(38,18)"))
+    large = F.try_sum(whole.try_cast("decimal(38,0)"))
+    return large.cast("double") * _PART + rest.cast("double")
 
 
 def exact_mean(c: ColumnOrName) -> Column:
@@ -90,4 +102,4 @@ def money_mean(c: ColumnOrName) -> Column:
     """Mean of money values computed from an exact decimal sum."""
     x = _col(c)
     n = F.count(x)
-    return F.when(n > 0, F.sum(x.cast("decimal(38,6)")).cast("double") / n)
+    return F.when(n > 0, money_sum(x) / n)

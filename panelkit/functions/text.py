@@ -11,8 +11,8 @@ ColumnOrName = Column | str
 
 # Characters removed before a value is read as a number: comma, dollar, percent, blank.
 _NUMBER_NOISE = r"[,$% ]"
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_BRACKETED_NUMBER = r"^\(([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_BRACKETED_NUMBER = r"^\(([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\)\z"
 
 # Word delimiters of the unit parser: blank and ! $ % & ( ) * + , - . / ; < ^ |
 UNIT_WORD_DELIMITERS = " !$%&()*+,-./;<^|"
@@ -36,7 +36,7 @@ def parse_number(c: ColumnOrName) -> Column:
     inner = F.regexp_extract(cleaned, _BRACKETED_NUMBER, 1)
     return (
         F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.try_cast("double"))
-        .when(cleaned.rlike(_BRACKETED_NUMBER), -F.abs(inner.try_cast("double")))
+        .when(cleaned.rlike(_BRACKETED_NUMBER), F.lit(0.0) - F.abs(inner.try_cast("double")))
     )
 
 

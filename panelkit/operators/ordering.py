@@ -27,6 +27,13 @@ def _sort_column(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+def _join_offsets(rows: DataFrame, offsets: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Attach each partition's and group's offset; null groups match, and Spark sizes the join."""
+    renamed = offsets.select(*[F.col(k).alias(f"_key_{k}") for k in key], *[c for c in offsets.columns if c not in key])
+    on = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]
+    return rows.join(renamed, on).drop(*[f"_key_{k}" for k in key])
+
+
 def row_positions(df: DataFrame, order_by: Sequence[Column | str],
                   partition_by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Add 1-based positions in ``order_by`` order, restarting per ``partition_by`` group.
@@ -46,9 +53,8 @@ def row_positions(df: DataFrame, order_by: Sequence[Column | str],
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     starts = ordered.groupBy(*key).agg(F.min("_local").alias("_first"))
-    # One row per (partition, group) pair that holds rows: bounded by partitions x groups per partition.
-    offsets = offsets.join(starts, key)
-    out = ordered.join(F.broadcast(offsets.select(*key, "_offset", "_first")), key)
+    offsets = _join_offsets(offsets, starts, key)
+    out = _join_offsets(ordered, offsets.select(*key, "_offset", "_first"), key)
     out = out.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
     return out.drop("_pid", "_local", "_offset", "_first")
 
@@ -71,7 +77,7 @@ def running_totals(df: DataFrame, value: str, order_by: Sequence[str],
     w = Window.partitionBy(*parts).orderBy("_pid") if parts else Window.orderBy("_pid")
     offsets = totals.withColumn(
         "_offset", F.coalesce(F.sum("_t").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select(*key, "_offset")), key)
+    out = _join_offsets(local, offsets.select(*key, "_offset"), key)
     return out.withColumn(name, F.col("_offset") + F.col("_local_sum")).drop("_pid", "_local_sum", "_offset")
 
 

@@ -167,7 +167,8 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
     kept = kept_rows.select("_first.*").select(*cols)
 
     copies = ranked.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
-    paired = copies.join(kept_rows, list(keys), "inner")
+    first = kept_rows.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first")
+    paired = copies.join(first, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)], "inner")
     left_over = F.col("_copies") - F.when(F.col("_row") == F.col("_first"), 1).otherwise(0)
     removed = (paired.where(left_over > 0)
                .select(F.explode(F.array_repeat(F.col("_row"), left_over.cast("int"))).alias("_r"))

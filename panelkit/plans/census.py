@@ -72,12 +72,12 @@ def county_indicators(population: DataFrame, unemployment: DataFrame,
     which are then unpivoted to (FIPS, year) and joined.
     """
     pop = unpivot_periods(
-        drop_total_rows(population).select("FIPS", "Area_Name",
-                                           *[f"POP_ESTIMATE_{y}" for y in periods]),
-        ["FIPS", "Area_Name"], [f"POP_ESTIMATE_{y}" for y in periods], "estimate")
+        drop_total_rows(population).select(
+            "FIPS", "Area_Name", *[parse_number(f"POP_ESTIMATE_{y}").alias(f"POP_ESTIMATE_{y}") for y in periods]),
+        ["FIPS", "Area_Name"], [f"POP_ESTIMATE_{y}" for y in periods], "Population_Est")
     pop = pop.select("FIPS", "year",
                      F.trim(F.regexp_replace("Area_Name", " County$", "")).alias("County"),
-                     parse_number("estimate").alias("Population_Est"))
+                     "Population_Est")
     unemp = unpivot_periods(
         drop_total_rows(unemployment).select(
             "FIPS", *[F.col(f"UNEMPLOYMENT_RATE_{y}").cast("double").alias(f"UNEMPLOYMENT_RATE_{y}")

@@ -19,7 +19,7 @@ from panelkit.plans.weather_jobs import weather_panel_frame
 from panelkit.session import fresh_path, materialize, source_tag
 from panelkit.sources import io
 from panelkit.sources.schemas import CENSUS_COLUMNS
-from panelkit.sources.tables import Tables
+from panelkit.sources.tables import Tables, table_path
 
 # Census columns the study does not use.
 UNUSED_CENSUS_COLUMNS = ("Program", "Period", "Week_Ending", "Geo_Level", "State_ANSI",
@@ -77,7 +77,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each census column name and its legal-identifier form, by position."""
-    census_df = Tables(spark, data_dir).ag_census
+    census_df = spark.read.parquet(table_path(data_dir, "ag_census"))  # the file's own names, not the library's
     names = spark.createDataFrame(list(enumerate(census_df.columns, start=1)), "position int, name string")
     return names.select("position", "name", text.normalize_name_col("name").alias("normalized"))
 
@@ -178,10 +178,10 @@ def unpivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population estimates, one row per area and year."""
     pop = Tables(spark, data_dir).county_population
     cols = [c for c in pop.columns if c.startswith("POP_ESTIMATE_")]
-    long = reshape.unpivot_periods(pop.select("FIPS", "Area_Name", *cols), ["FIPS", "Area_Name"],
-                                   cols, "estimate")
-    return long.select("FIPS", "Area_Name", "year", "estimate",
-                       text.parse_number("estimate").alias("Population_Est"))
+    # Text and number of each cell travel together, so numbers are parsed before the reshape.
+    cells = [F.struct(F.col(c).alias("estimate"), text.parse_number(c).alias("Population_Est")).alias(c) for c in cols]
+    long = reshape.unpivot_periods(pop.select("FIPS", "Area_Name", *cells), ["FIPS", "Area_Name"], cols, "cell")
+    return long.select("FIPS", "Area_Name", "year", "cell.estimate", "cell.Population_Est")
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,11 +227,11 @@ def population_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population per square mile per county in the study years."""
     t = Tables(spark, data_dir)
     pop = reshape.unpivot_periods(
-        t.county_population.select("FIPS", *[f"POP_ESTIMATE_{y}" for y in census.STUDY_YEARS]),
-        ["FIPS"], [f"POP_ESTIMATE_{y}" for y in census.STUDY_YEARS], "estimate")
+        t.county_population.select("FIPS", *[text.parse_number(f"POP_ESTIMATE_{y}").alias(f"POP_ESTIMATE_{y}")
+                                             for y in census.STUDY_YEARS]),
+        ["FIPS"], [f"POP_ESTIMATE_{y}" for y in census.STUDY_YEARS], "population")
     joined = pop.join(t.county_geo.select("FIPS", "SQMI"), "FIPS", "inner")
-    population = text.parse_number("estimate")
-    return joined.select("FIPS", "year", population.alias("population"), "SQMI").withColumn(
+    return joined.select("FIPS", "year", "population", "SQMI").withColumn(
         "density", numeric.ratio("population", "SQMI"))
 
 

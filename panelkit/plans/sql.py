@@ -290,14 +290,14 @@ FROM t WHERE base_count > 0 AND current_count > 0""",
     "top_correlations": f"""WITH {_CHANGES},{_CORR},
 ranked AS (
   SELECT Commodity, var_a, var_b, r,
-         row_number() OVER (PARTITION BY Commodity, var_a ORDER BY abs(r) DESC, var_b) AS position
+         row_number() OVER (PARTITION BY Commodity, var_a ORDER BY round(abs(r), 11) DESC, var_b) AS position
   FROM corr WHERE r IS NOT NULL)
 SELECT Commodity, var_a, CAST(position AS INTEGER) AS position, var_b, r FROM ranked WHERE position <= 3""",
 
     "select_predictors": f"""WITH {_CHANGES},{_CORR},
 ranked AS (
   SELECT Commodity, var_b AS predictor, r,
-         row_number() OVER (PARTITION BY Commodity ORDER BY abs(r) DESC, var_b) AS position
+         row_number() OVER (PARTITION BY Commodity ORDER BY round(abs(r), 11) DESC, var_b) AS position
   FROM corr WHERE var_a = 'Value_Change' AND var_b <> 'Value_Change' AND r IS NOT NULL)
 SELECT Commodity, CAST(position AS INTEGER) AS position, predictor, r FROM ranked WHERE position <= 2""",
 

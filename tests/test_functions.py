@@ -123,3 +123,15 @@ def test_exact_mean_does_not_depend_on_order(spark):
     assert a == b == 0.13
     assert spark.range(0).select(F.lit(None).cast("double").alias("x")).agg(
         numeric.exact_mean("x").alias("m")).first().m is None
+
+
+def test_money_sum_keeps_all_digits_and_survives_long_numbers(spark):
+    rows = [(0.1234567890123,), (1e-9,), (None,), (-0.1234567890123,)]
+    assert spark.createDataFrame(rows, "x double").agg(numeric.money_sum("x").alias("s")).first().s == 1e-9
+    rows = [(1.25e33,), (7.0,), (-1.25e33,)]
+    assert spark.createDataFrame(rows, "x double").agg(numeric.money_sum("x").alias("s")).first().s == 7.0
+
+
+def test_numbers_followed_by_a_line_end_are_not_numbers(spark):
+    df = spark.createDataFrame([("12\n",), ("(0)",), ("12",)], "t string")
+    assert [str(r.n) for r in df.select(text.parse_number("t").alias("n")).collect()] == ["None", "0.0", "12.0"]

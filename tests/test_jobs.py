@@ -63,3 +63,14 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = census_jobs.filter_equals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Year), IsNotNull(Commodity), EqualTo(Year,2017), EqualTo(Commodity,CATTLE)]" in plan
     assert "ReadSchema: struct<Year:int,State:string,County:string,Commodity:string,Data_Item:string,Value:string>" in plan
+
+
+def test_reshaped_numbers_compile(spark, sf0001):
+    from panelkit.plans import census_jobs
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for job in (census_jobs.county_indicators, census_jobs.unpivot_periods, census_jobs.population_density):
+            assert job(spark, sf0001).count() > 0
+            job(spark, sf0001).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

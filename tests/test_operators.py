@@ -134,3 +134,10 @@ def test_keys_with_period_and_missing_keys(spark):
     assert joins.keys_with_period(df, "k", "year", 2012).count() == 2
     universe = spark.createDataFrame([(1,), (2,), (3,)], "k int")
     assert sorted(r.k for r in joins.missing_keys(universe, df, "k", "year", 2017).collect()) == [1, 3]
+
+
+def test_dedupe_returns_removed_rows_of_null_keys(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), (1, 5)], "k int, v int")
+    kept, removed = reshape.dedupe_first(df, ["k"], [F.col("v")])
+    assert sorted(map(str, kept.collect())) == ["Row(k=1, v=5)", "Row(k=None, v=1)"]
+    assert [tuple(r) for r in removed.collect()] == [(None, 2)]
