@@ -108,7 +108,9 @@ def text_blocks(page: str) -> list[_Block]:
                 stack.pop()
             elements += 1
             above = stack[-1][1]
-            stack.append((tag, above + _against(tag, found[4] or "", above), elements))
+            own = _against(tag, found[4] or "", above)
+            # What sets boilerplate apart holds for everything inside, however good its surroundings.
+            stack.append((tag, max(above, 0) + own if own > 0 else above if above > 3 else above + own, elements))
     if at < len(page):
         parts.append(page[at:])
     close()

@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
            .withColumn("sum", F.sum("_tokens").over(inside)).where("sum <= left")
            .groupBy("source", "_block").agg(F.max("_draw").alias("cut")))
     on = blocks["source"].eqNullSafe(cut["source"]) & (blocks["_block"] == cut["_block"])
-    last = F.when(F.col("left") >= F.col("held"), F.lit(2**63 - 1)).when(F.col("left") > 0, F.col("cut"))
+    last = F.when(F.col("left") > 0, F.when(F.col("left") >= F.col("held"), F.lit(2**63 - 1)).otherwise(F.col("cut")))
     chosen = stored(blocks.join(cut, on, "left").select(
         blocks["source"], blocks["_block"], "total", "passes", "before", last.alias("cut")).coalesce(1), "block_plan")
 
@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
     placed = with_plan(docs.withColumn("_draw", draw), plan.select("source", "blocks")).select("*", block)
     placed = with_plan(placed, chosen, "_block")
     times = F.floor("passes").cast("int") + F.when(F.col("_draw") <= F.col("cut"), 1).otherwise(0)
-    progress = (F.col("pass") + F.coalesce(F.col("before") / F.col("total"), F.lit(0.0))) / F.col("passes")
+    progress = (F.col("pass") + F.coalesce(F.try_divide("before", "total"), F.lit(0.0))) / F.col("passes")
     return (placed.withColumn("_times", times).where("_times > 0")
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
             .select(*docs.columns, "pass", progress.alias("progress")))

@@ -22,28 +22,44 @@ REMEMBERED = 700_000
 SHARD_SCHEMA = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
 
+def _pieces(text: str) -> list[str]:
+    """The text cut before every blank."""
+    mark = "\0" if "\0" not in text else "\ud800"  # the latter stands in no valid text
+    return text.replace(" ", mark + " ").split(mark)
+
+
 class Encoder:
     """Token ids of texts, each distinct word encoded once.
 
     A byte-level vocabulary never joins a word to the blank before the next one, so texts
-    are cut before every blank that follows and precedes other characters, and the pieces'
-    ids are put together.
+    are cut there and the pieces' ids are put together. Longer white space can form tokens
+    of its own; a text in which a blank follows any is encoded as a whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, cut = self.known, [(text or "").replace(" ", "\0 ").split("\0") for text in texts]
+        known, cut = self.known, [_pieces(text or "") for text in texts]
         new = list({word for words in cut for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype=self.kind).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        known.update(zip(new, self._ids(new)))
+        known.update((word, None) for word in new if word[-1:].isspace())
+        joined = []
+        for text, words in zip(texts, cut):
+            try:
+                joined.append(b"".join(map(known.__getitem__, words)))
+            except TypeError:  # a piece that ends in white space has no ids of its own
+                joined += self._ids([text])
+        return joined
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]
 
 
 _encoders: dict[str, Encoder] = {}
