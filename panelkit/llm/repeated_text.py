@@ -26,7 +26,9 @@ WINDOW, RUN = 200, 32
 #: Eight-byte symbols that any window holds whole, wherever it starts.
 WHOLE = WINDOW // 8 - 1
 #: Symbols put in suffix order at once, about.
-SORTED = 200_000
+SORTED = 60_000
+#: Bytes of text cut into segments at once: each needs some ten 64-bit arrays of that length.
+BLOCK = 1 << 18
 
 _CODE = np.random.default_rng(3).integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE = np.uint64((1 << 21) - 1)
@@ -58,10 +60,10 @@ def _segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step = 1 << 20
+    step = BLOCK
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        for low, high in row_blocks(offsets):
+        for low, high in row_blocks(offsets, BLOCK):
             begin, end = int(offsets[low]), int(offsets[high])
             for at in range(begin, max(end - WINDOW + 1, begin), step):  # more than one step only for a long row
                 until = end if end - at <= 2 * step - 1 and high - low > 1 else min(at + step + WINDOW - 1, end)
