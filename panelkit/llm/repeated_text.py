@@ -228,7 +228,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                    .alias("segments")))
     strings = docs.join(wanted, "doc_id").select("text", "segments").mapInArrow(
         _cut, "key long, segment long, lead int, bytes binary")
-    dealt = in_pieces(stored(strings, "segment_bytes"), "key", "segment", piece=4000)
+    dealt = in_pieces(stored(strings, "segment_bytes"), "key", "segment", piece=1500)
     shared = gathered(dealt.select("piece", "segment", "lead", "bytes")).mapInArrow(
         _shared, "segment long, first int, last int")
     partial = kept.join(shared, "segment").select(
