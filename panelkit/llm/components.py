@@ -16,16 +16,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then to its smaller ones. The table never grows, the number of
     steps grows with the logarithm of the longest path, and only counts and
     checksums come back to the driver. Self-links and nulls are ignored.
+
+    A node may have very many neighbours. Their minimum is combined before the shuffle
+    and stored, so that Spark can split such a node's rows over several tasks in the joins.
     """
     edges = materialize(links.where("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").select(
+        least = _least(both).withColumn("m", F.least("u", "m"))
+        larger = materialize(
+            both.where("v > u").join(materialize(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        smaller = larger.join(materialize(_least(larger)), "u").select(
             F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         edges = materialize(smaller.where("u != v").distinct())
         before, state = state, _state(edges)
@@ -35,5 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
