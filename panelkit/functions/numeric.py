@@ -74,28 +74,28 @@ def compact_currency(c: ColumnOrName) -> Column:
 _PART = 2.0 ** 40
 
 
+def _exact_sums(x: Column) -> tuple[Column, Column]:
+    """Decimal sums of the multiples of ``_PART`` in ``x`` and of the rests."""
+    whole = F.rint(x / _PART)
+    return (F.try_sum(whole.try_cast("decimal(38,0)")), F.sum((x - whole * _PART).try_cast("decimal(38,18)")))
+
+
 def money_sum(c: ColumnOrName) -> Column:
     """Sum of money values in exact decimals, so totals do not depend on row order.
 
     Every value is split into a multiple of 2**40 and a rest with up to 18 decimals, so
     amounts up to about 1e49 keep all digits of a double. A larger one gives a null total.
     """
-    x = _col(c)
-    whole = F.rint(x / _PART)
-    rest = F.sum((x - whole * _PART).try_cast("decimal(38,18)"))
-    large = F.try_sum(whole.try_cast("decimal(38,0)"))
+    large, rest = _exact_sums(_col(c))
     return large.cast("double") * _PART + rest.cast("double")
 
 
 def exact_mean(c: ColumnOrName) -> Column:
-    """Mean of doubles from an exact decimal sum, so it never depends on row order.
-
-    Values too large for the decimal type fall back to the ordinary mean.
-    """
+    """Mean of finite doubles from the exact sums of :func:`money_sum`, so it never depends on row order."""
     x = _col(c)
     n = F.count(x)
-    exact = (F.sum(x.try_cast("decimal(38,12)")) / n).cast("double")
-    return F.when(n > 0, F.when(F.count(x.try_cast("decimal(38,12)")) == n, exact).otherwise(F.avg(x)))
+    large, rest = _exact_sums(x)
+    return F.when(n > 0, (rest / n).cast("double") + large.cast("double") / n * _PART)
 
 
 def money_mean(c: ColumnOrName) -> Column:

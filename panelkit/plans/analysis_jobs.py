@@ -1,11 +1,15 @@
 """Analysis jobs over the dollar facts: totals, county changes, statistics, models, maps.
 
 Every commodity is handled in the same job (grouped by ``Commodity``), so the
-work grows with the data, not with a driver-side loop over groups.
+work grows with the data, not with a driver-side loop over groups. Jobs that take
+``changes`` start from that change table, such as the stored one that
+:func:`county_changes` returns, instead of building it from the raw tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,42 +107,42 @@ def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # County changes -------------------------------------------------------------------
 
-def changes_from_facts(facts: DataFrame) -> DataFrame:
+def changes_from_facts(facts: DataFrame, base: int = BASE_YEAR, current: int = CURRENT_YEAR) -> DataFrame:
     """Per county and commodity, rounded percent changes of the nine measures."""
-    return joins.period_change(facts, ["FIPS", "Commodity"], "Year", BASE_YEAR, CURRENT_YEAR,
+    return joins.period_change(facts, ["FIPS", "Commodity"], "Year", base, current,
                                FACT_MEASURES, CHANGE_DESCRIPTORS, unit=0.2, names=CHANGE_NAMES)
 
 
-def changes_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The county change table as a plan over the raw tables (nothing written)."""
-    return changes_from_facts(_facts(spark, data_dir))
+def changes_frame(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
+    """``changes`` if given, else the county change table as a plan over the raw tables (nothing written)."""
+    return changes_from_facts(_facts(spark, data_dir)) if changes is None else changes
 
 
-def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percent changes 2012 to 2017 of value and eight indicators per county and commodity.
+def county_changes(spark: SparkSession, data_dir: str, base: int = BASE_YEAR, current: int = CURRENT_YEAR) -> DataFrame:
+    """Percent changes between two years of value and eight indicators per county and commodity.
 
-    The change table is written below the work folder and returned as read back,
-    so later map and statistics runs can start from the stored table; the full
-    report checkpoints it and shares it between all of its outputs.
+    The result is stored as the named table ``county_changes``; map and statistics jobs
+    take it as ``changes``, so that they need not build it again.
     """
-    return io.write_parquet(changes_frame(spark, data_dir),
-                            fresh_path(spark, "tables", source_tag(data_dir), "county_changes"))
+    facts, _ = dollar_fact_frames(spark, data_dir, periods=(base, current))
+    return io.save_table(changes_from_facts(facts, base, current), "county_changes",
+                         fresh_path(spark, "tables", source_tag(data_dir), "county_changes"))
 
 
-def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_by_position(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Columns 9 and 10 of the change table (the study's fixed predictor choice)."""
-    return clean.select_by_position(changes_frame(spark, data_dir), 9, 10)
+    return clean.select_by_position(changes_frame(spark, data_dir, changes), 9, 10)
 
 
-def fill_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_numeric(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The change table with every missing change replaced by 0.1."""
-    changes = changes_frame(spark, data_dir).select("FIPS", "Commodity", *CHANGE_VARIABLES)
+    changes = changes_frame(spark, data_dir, changes).select("FIPS", "Commodity", *CHANGE_VARIABLES)
     return clean.fill_numeric(changes, 0.1, CHANGE_VARIABLES)
 
 
-def sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_key(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Each commodity's change rows numbered 1, 3, 5, ... in county order."""
-    changes = changes_frame(spark, data_dir).select("Commodity", "FIPS")
+    changes = changes_frame(spark, data_dir, changes).select("Commodity", "FIPS")
     return ordering.sequence_key(changes, ["Commodity"], ["FIPS"], start=1, step=2, name="seq") \
         .select("Commodity", "FIPS", F.col("seq").cast("long"))
 
@@ -153,63 +157,75 @@ def correlations_of(changes: DataFrame) -> DataFrame:
     return stats.corr_matrix(changes, ["Commodity"], CHANGE_VARIABLES)
 
 
-def moments_of(changes: DataFrame, corr: DataFrame | None = None) -> DataFrame:
-    """Regression moments per commodity for its two most correlated predictors."""
-    corr = correlations_of(changes) if corr is None else corr
-    chosen = stats.select_predictors(corr, ["Commodity"], TARGET, PREDICTORS, k=2)
+def moments_of(changes: DataFrame, corr: DataFrame | None = None, predictors: Sequence[str] | None = None) -> DataFrame:
+    """Regression moments per commodity for two ``predictors``, by default its most correlated ones."""
+    if predictors is None:
+        corr = correlations_of(changes) if corr is None else corr
+        chosen = stats.select_predictors(corr, ["Commodity"], TARGET, PREDICTORS, k=2)
+    else:
+        first, second = predictors
+        pair = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(name).alias("predictor"))
+                         for i, name in enumerate((first, second), start=1)])
+        chosen = changes.select("Commodity").distinct().select("Commodity", F.inline(pair))
     rows = stats.model_rows(changes, chosen, ["Commodity"], TARGET, PREDICTORS)
     return stats.fit_moments(rows, ["Commodity"])
 
 
-def commodity_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def commodity_statistics(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """N, mean, standard deviation, sum, min and max of the nine changes per commodity."""
-    return statistics_of(changes_frame(spark, data_dir))
+    return statistics_of(changes_frame(spark, data_dir, changes))
 
 
-def scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_pairs(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Complete (predictor, x, y) points of value change against each predictor."""
-    return stats.scatter_pairs(changes_frame(spark, data_dir), ["Commodity"], ["FIPS"], TARGET, PREDICTORS)
+    return stats.scatter_pairs(changes_frame(spark, data_dir, changes), ["Commodity"], ["FIPS"], TARGET, PREDICTORS)
 
 
-def commodity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def commodity_correlations(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The 9 × 9 Pearson matrix with pairwise N and p per commodity."""
-    return correlations_of(changes_frame(spark, data_dir))
+    return correlations_of(changes_frame(spark, data_dir, changes))
 
 
-def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_correlations(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The three strongest correlations of each variable per commodity."""
-    return stats.top_correlations(commodity_correlations(spark, data_dir), ["Commodity"], k=3)
+    return stats.top_correlations(commodity_correlations(spark, data_dir, changes), ["Commodity"], k=3)
 
 
-def select_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_predictors(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """The two predictors most correlated with value change per commodity."""
-    return stats.select_predictors(commodity_correlations(spark, data_dir), ["Commodity"], TARGET,
+    return stats.select_predictors(commodity_correlations(spark, data_dir, changes), ["Commodity"], TARGET,
                                    PREDICTORS, k=2)
 
 
-def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moments_of(materialize(changes_frame(spark, data_dir)))
+def _moments(spark: SparkSession, data_dir: str, changes: DataFrame | None,
+             predictors: Sequence[str] | None) -> DataFrame:
+    changes = materialize(changes_frame(spark, data_dir)) if changes is None else changes
+    return moments_of(changes, predictors=predictors)
 
 
-def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_coefficients(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
+                     predictors: Sequence[str] | None = None) -> DataFrame:
     """Least-squares estimates with standard errors, t and p, per commodity."""
-    out = stats.ols_coefficients(_moments(spark, data_dir), ["Commodity"])
+    out = stats.ols_coefficients(_moments(spark, data_dir, changes, predictors), ["Commodity"])
     return out.select("Commodity", "term", "n", "estimate", "std_error", "t_value", "p_value")
 
 
-def ols_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_anova(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
+              predictors: Sequence[str] | None = None) -> DataFrame:
     """Analysis of variance of each commodity's model."""
-    return stats.ols_anova(_moments(spark, data_dir), ["Commodity"])
+    return stats.ols_anova(_moments(spark, data_dir, changes, predictors), ["Commodity"])
 
 
-def ols_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_effects(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
+                predictors: Sequence[str] | None = None) -> DataFrame:
     """Type I and Type III sums of squares of both predictors per commodity."""
-    return stats.ols_effects(_moments(spark, data_dir), ["Commodity"])
+    return stats.ols_effects(_moments(spark, data_dir, changes, predictors), ["Commodity"])
 
 
-def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_grid(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
+                    predictors: Sequence[str] | None = None) -> DataFrame:
     """Fitted value change on an 11 × 11 grid over both predictors' ranges."""
-    return stats.prediction_grid(_moments(spark, data_dir), ["Commodity"], steps=11)
+    return stats.prediction_grid(_moments(spark, data_dir, changes, predictors), ["Commodity"], steps=11)
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,14 +246,14 @@ def bins_of(changes: DataFrame) -> DataFrame:
     return coded.select("FIPS", "Commodity", *RANGE_COLUMNS)
 
 
-def bin_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_values(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Range codes 1 to 6 of all nine changes per county and commodity."""
-    return bins_of(changes_frame(spark, data_dir))
+    return bins_of(changes_frame(spark, data_dir, changes))
 
 
-def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_codes(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Display labels of the value and unemployment range codes."""
-    coded = bin_values(spark, data_dir)
+    coded = bin_values(spark, data_dir, changes)
     return coded.select(
         "FIPS", "Commodity", "value_rng",
         label_code("value_rng", PRESETS["Value_Change"].labels).alias("value_label"),
@@ -245,16 +261,16 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         label_code("unemployment_rng", PRESETS["Unemployment_Change"].labels).alias("unemployment_label"))
 
 
-def choropleth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def choropleth_table(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Value-change bins, labels and colours for every county on every commodity's map."""
     t = Tables(spark, data_dir)
-    return geo.choropleth_table(changes_frame(spark, data_dir), t.county_boundaries)
+    return geo.choropleth_table(changes_frame(spark, data_dir, changes), t.county_boundaries)
 
 
-def change_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_maps(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Codes and colours of all nine changes, every commodity, one long table."""
     t = Tables(spark, data_dir)
-    return geo.change_maps(changes_frame(spark, data_dir), t.county_boundaries, CHANGE_VARIABLES)
+    return geo.change_maps(changes_frame(spark, data_dir, changes), t.county_boundaries, CHANGE_VARIABLES)
 
 
 def project_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,11 +284,11 @@ def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.label_points(Tables(spark, data_dir).county_boundaries)
 
 
-def match_merge(spark: SparkSession, data_dir: str, commodity: str = "CATTLE") -> DataFrame:
+def match_merge(spark: SparkSession, data_dir: str, changes: DataFrame | None = None, commodity: str = "CATTLE") -> DataFrame:
     """Cattle value changes attached to every boundary vertex (full outer on the county code)."""
     t = Tables(spark, data_dir)
     vertices = t.county_boundaries.withColumn("FIPS", geo.region_code())
-    changes = changes_frame(spark, data_dir).where(F.col("Commodity") == commodity).select(
+    changes = changes_frame(spark, data_dir, changes).where(F.col("Commodity") == commodity).select(
         "FIPS", "Value_Change")
     merged = joins.match_merge(vertices, changes, "FIPS")
     return merged.select("FIPS", "state", "county", "segment", "vertex_seq", "lon", "lat", "Value_Change")
@@ -313,13 +329,13 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     "r_square"))
 
 
-def county_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_change_summary(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
     """Per commodity and value-change range: counties in the range and their share.
 
     ``share`` is the range's fraction of the commodity's counties with a change
     row (a null change has no range and is counted under a null code).
     """
-    coded = bins_of(changes_frame(spark, data_dir)).select("Commodity", "value_rng")
+    coded = bins_of(changes_frame(spark, data_dir, changes)).select("Commodity", "value_rng")
     counts = coded.groupBy("Commodity", "value_rng").agg(F.count(F.lit(1)).alias("counties"))
     totals = coded.groupBy("Commodity").agg(F.count(F.lit(1)).alias("_all"))
     out = counts.join(totals, "Commodity")

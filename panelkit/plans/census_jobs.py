@@ -7,6 +7,8 @@ duplicates, stored facts) write them below the session's shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -270,22 +272,25 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dollar facts --------------------------------------------------------------------
 
-def dollar_candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def dollar_candidate_rows(spark: SparkSession, data_dir: str, periods: Sequence[int] = census.STUDY_YEARS,
+                          panel: DataFrame | None = None) -> DataFrame:
     """All dollar rows before de-duplication, as a plan over the raw tables.
 
     The weather panel's expensive part (parsing every payload) is checkpointed
-    inside the panel build, so the joins here never repeat it.
+    inside the panel build, so the joins here never repeat it. A ``panel`` that
+    exists already, such as a stored one, is used as it is.
     """
     t = Tables(spark, data_dir)
-    indicators = census.county_indicators(t.county_population, t.county_unemployment)
-    return census.dollar_candidates(t.ag_census, t.county_geo, indicators,
-                                    weather_panel_frame(spark, data_dir))
+    indicators = census.county_indicators(t.county_population, t.county_unemployment, periods)
+    panel = weather_panel_frame(spark, data_dir, periods=periods) if panel is None else panel
+    return census.dollar_candidates(t.ag_census, t.county_geo, indicators, panel)
 
 
-def dollar_fact_frames(spark: SparkSession, data_dir: str, reuse: bool = False):
+def dollar_fact_frames(spark: SparkSession, data_dir: str, reuse: bool = False,
+                       periods: Sequence[int] = census.STUDY_YEARS, panel: DataFrame | None = None):
     """(facts, removed). With ``reuse`` the candidate rows are checkpointed first, for
     jobs that read both halves (each half would otherwise rescan the census)."""
-    rows = dollar_candidate_rows(spark, data_dir)
+    rows = dollar_candidate_rows(spark, data_dir, periods, panel)
     if reuse:
         rows = materialize(rows)
     return census.dedupe_dollar_rows(rows)
@@ -362,15 +367,16 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     raw = t.ag_census
-    first = raw.agg(F.count(F.lit(1)).alias("raw"),
-                    F.count_if(text.is_suppressed("Value")).alias("suppressed")).first()
+    first = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(text.is_suppressed("Value")).alias("suppressed"),
+                    F.count_if(~text.is_suppressed("Value")).alias("numeric")).first()
     numeric_rows, _ = census.ingest_census(raw)
     g = t.county_geo.select(F.col("FIPS").alias("_g"), "STATE_NAME", "COUNTY_NAME")
     matched = joins.join_ignore_case(numeric_rows.drop("FIPS"), g,
                                      [("State", "STATE_NAME"), ("County", "COUNTY_NAME")])
     ind = census.county_indicators(t.county_population, t.county_unemployment).select(
         F.col("FIPS").alias("_g"), F.col("year").alias("Year"), F.lit(True).alias("_ind"))
-    panel = weather_panel_frame(spark, data_dir).select(
+    weather = materialize(weather_panel_frame(spark, data_dir))
+    panel = weather.select(
         F.col("FIPS").alias("_g"), F.col("year").alias("Year"), F.lit(True).alias("_wx"))
     chained = (matched.join(ind, ["_g", "Year"], "left").join(panel, ["_g", "Year"], "left"))
     with_ind = F.col("_ind").isNotNull()
@@ -380,15 +386,14 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(with_ind).alias("indicators"),
         F.count_if(with_wx).alias("weather"),
         F.count_if(with_wx & (F.col("DataUnit") == "$")).alias("dollar")).first()
-    facts, removed = dollar_fact_frames(spark, data_dir, reuse=True)
+    facts, removed = dollar_fact_frames(spark, data_dir, reuse=True, panel=weather)
     deduplicated, n_removed = facts.count(), removed.count()
     counts = [("raw", first["raw"]), ("suppressed", first["suppressed"]),
-              ("numeric", first["raw"] - first["suppressed"]),
+              ("numeric", first["numeric"]),
               ("geography", second["geography"]), ("indicators", second["indicators"]),
               ("weather", second["weather"]), ("dollar", second["dollar"]),
               ("deduplicated", deduplicated), ("removed", n_removed)]
-    numeric_count = numeric_rows.count()
-    if first["raw"] != first["suppressed"] + numeric_count:
+    if first["raw"] != first["suppressed"] + first["numeric"]:
         raise AssertionError("raw rows != suppressed + numeric rows")
     if second["dollar"] != deduplicated + n_removed:
         raise AssertionError("dollar rows != deduplicated + removed rows")

@@ -7,6 +7,8 @@ the panel jobs build the imputed county-by-year table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 from panelkit.functions.numeric import round_half_even as round_even
 from panelkit.operators import clean, joins, reshape
 from panelkit.plans.weather import STUDY_YEARS, WEATHER_MEASURES, build_weather_panel, study_observations
-from panelkit.session import fresh_path, run_path, source_tag
+from panelkit.session import fresh_path, output_path, source_tag
 from panelkit.sources import io
 from panelkit.sources import weather as ws
 from panelkit.sources.tables import Tables, table_path
@@ -110,10 +112,11 @@ def pad_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pad_missing_keys(wide, t.county_geo, "FIPS", "year", STUDY_YEARS)
 
 
-def weather_panel_frame(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+def weather_panel_frame(spark: SparkSession, data_dir: str, exact: bool = True,
+                        periods: Sequence[int] = STUDY_YEARS) -> DataFrame:
     """The imputed weather panel as a lazy plan."""
     t = Tables(spark, data_dir)
-    return build_weather_panel(responses(spark, data_dir), t.county_geo, exact_median=exact)
+    return build_weather_panel(responses(spark, data_dir), t.county_geo, periods=periods, exact_median=exact)
 
 
 def weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +143,11 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the responses through the restartable latest-fetch ingest and return its records."""
-    ingest = WeatherIngest(spark, run_path(spark, "weather_ingest"))
+    """Stream the responses through the latest-fetch ingest and return its records.
+
+    Every run over the same folder resumes the same stream and reads only files that are new.
+    """
+    ingest = WeatherIngest(spark, output_path(spark, "weather", source_tag(data_dir), "ingest"))
     return ingest.run_available(table_path(data_dir, "weather_responses"))
 
 

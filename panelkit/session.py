@@ -98,11 +98,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *head, f"{last}-{uuid.uuid4().hex[:12]}")
 
 
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate results of one run."""
-    return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint (survives executor loss)."""
     checkpoint_dir(df.sparkSession)

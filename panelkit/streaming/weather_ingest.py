@@ -113,7 +113,7 @@ class WeatherIngest:
         key = self.key
         parsed = ws.parse_payload("payload")
         tagged = batch.select(key, "requested_at", "fetched_at", "http_status", "payload",
-                              ws.failure_reason("payload", parsed).alias("reason"))
+                              ws.failure_reason("payload", parsed).alias("reason")).persist()
         (tagged.where(F.col("reason").isNotNull())
          .select(key, "requested_at", "fetched_at", "http_status", "reason")
          .write.mode("errorifexists")
@@ -139,6 +139,7 @@ class WeatherIngest:
         target = posixpath.join(self.root, "state", self._attempt(batch_id))
         latest.write.mode("errorifexists").parquet(posixpath.join(target, "latest"))
         observations.write.mode("errorifexists").parquet(posixpath.join(target, "observations"))
+        tagged.unpersist()
 
     # Running ----------------------------------------------------------------
     def start(self, source: str, max_files_per_trigger: int | None = None,

@@ -74,3 +74,28 @@ def test_reshaped_numbers_compile(spark, sf0001):
             job(spark, sf0001).write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.unset("spark.sql.codegen.fallback")
+
+
+def test_jobs_reuse_the_stored_change_table(spark, sf0001):
+    changes = analysis_jobs.county_changes(spark, sf0001)
+    assert changes.count() == spark.table("county_changes").count() > 0
+    for job in (analysis_jobs.bin_values, analysis_jobs.select_predictors):
+        assert sorted(map(str, job(spark, sf0001, changes).collect())) == sorted(map(str, job(spark, sf0001).collect()))
+    pair = ("TMIN_Change", "PRCP_Change")
+    terms = analysis_jobs.ols_coefficients(spark, sf0001, changes, pair).select("term").distinct().collect()
+    assert {r.term for r in terms} == {"Intercept", *pair}
+
+
+def test_saving_the_model_again_replaces_it(spark, sf0001):
+    first = analysis_jobs.save_model(spark, sf0001).count()
+    assert analysis_jobs.save_model(spark, sf0001).count() == first == spark.table("value_change_model").count() > 0
+
+
+def test_report_summarises_every_commodity_with_changes(spark, sf0001):
+    changes = analysis_jobs.county_changes(spark, sf0001)
+    counties = {r.Commodity: r["count"] for r in changes.groupBy("Commodity").count().collect()}
+    report = analysis_jobs.commodity_report(spark, sf0001).collect()
+    assert {r.Commodity: r.counties for r in report} == counties
+    chosen = {(r.Commodity, r.position): r.predictor for r in analysis_jobs.select_predictors(spark, sf0001, changes).collect()}
+    assert all(r.predictor1 == chosen[r.Commodity, 1] and r.predictor2 == chosen[r.Commodity, 2]
+               for r in report if r.predictor1)
