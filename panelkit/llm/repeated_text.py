@@ -217,12 +217,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = docs.where(F.octet_length("text") >= WINDOW).mapInArrow(
         _segment_rows, "doc_id long, start int, length int, lead int, key long, content long")
-    repeated = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Stored keys let Spark split the rows of a very common one over several tasks in the join.
+    repeated = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "keys")
     kept = stored(rows.join(repeated, "key").withColumn("segment", F.xxhash64("key", "content", "length", "lead")),
                   "segments")
     distinct = stored(kept.groupBy("key", "segment", "length", "lead").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("home")), "distinct_segments")
-    several = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    several = stored(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "several")
     wanted = (distinct.join(several, "key").groupBy(F.col("home.doc_id").alias("doc_id"))
               .agg(F.collect_list(F.struct("key", "segment", "lead", "length", F.col("home.start").alias("start")))
                    .alias("segments")))
