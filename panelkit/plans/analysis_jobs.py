@@ -8,18 +8,22 @@ work grows with the data, not with a driver-side loop over groups. Jobs that tak
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions import numeric
 from panelkit.functions.bins import PRESETS, label_code
 from panelkit.operators import clean, geo, joins, ordering, reshape, stats
-from panelkit.plans.census import FACT_MEASURES
+from panelkit.plans.census import FACT_MEASURES, build_dollar_facts, county_indicators
 from panelkit.plans.census_jobs import dollar_fact_frames
+from panelkit.plans.weather_jobs import PANEL_SCHEMA
 from panelkit.session import fresh_path, materialize, source_tag
 from panelkit.sources import io
+from panelkit.sources.schemas import TABLES
 from panelkit.sources.tables import Tables
 
 BASE_YEAR, CURRENT_YEAR = 2012, 2017
@@ -228,6 +232,13 @@ def prediction_grid(spark: SparkSession, data_dir: str, changes: DataFrame | Non
     return stats.prediction_grid(_moments(spark, data_dir, changes, predictors), ["Commodity"], steps=11)
 
 
+def model_residuals(spark: SparkSession, data_dir: str, changes: DataFrame | None = None,
+                    predictors: Sequence[str] = ("Unemployment_Change", "Pop_Density_Change")) -> DataFrame:
+    """How far each county departs from its commodity's model of value change, and how much it shapes that model."""
+    changes = materialize(changes_frame(spark, data_dir)) if changes is None else changes
+    return stats.model_residuals(changes, ["Commodity"], ["FIPS"], TARGET, predictors)
+
+
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commodity's coefficients saved as the model table ``value_change_model``.
 
@@ -342,3 +353,37 @@ def county_change_summary(spark: SparkSession, data_dir: str, changes: DataFrame
     return out.select("Commodity", F.col("value_rng").alias("code"),
                       label_code("value_rng", PRESETS["Value_Change"].labels).alias("label"),
                       "counties", (F.col("counties") / F.col("_all")).alias("share"))
+
+
+# The whole study from exported files -------------------------------------------------
+
+def study_from_exports(spark: SparkSession, exports: str, boundaries: DataFrame, base: int = BASE_YEAR,
+                       current: int = CURRENT_YEAR, states: Sequence[str] | None = None,
+                       commodities: Sequence[str] | None = None, map_fill: float = 0.1) -> DataFrame:
+    """The value map of the study, from headered CSV exports and a stored weather panel.
+
+    ``exports`` is a folder with ``ag_census``, ``county_geo``, ``county_population``,
+    ``county_unemployment`` and ``weather_panel``, each a CSV file or folder; the panel must
+    cover both years. ``states`` and ``commodities`` narrow the study, by census spelling.
+    Facts and changes are saved as the tables ``study_facts`` and ``study_changes``.
+    """
+    def export(name: str, schema: T.StructType | None = None) -> DataFrame:
+        return io.read_export(spark, posixpath.join(exports, name), schema)
+
+    # CSV has no empty text: a blank commodity is one all the same.
+    census = export("ag_census").withColumnRenamed("CV____", "CV_pct").withColumns(
+        {"Year": F.col("Year").try_cast("int"), "Commodity": F.coalesce("Commodity", F.lit(""))})
+    census = census.where(F.col("Year").isin(base, current))
+    if states is not None:
+        census = census.where(F.upper(F.trim("State")).isin([s.strip().upper() for s in states]))
+    if commodities is not None:
+        census = census.where(F.trim("Commodity").isin([c.strip() for c in commodities]))
+    indicators = county_indicators(export("county_population", TABLES["county_population"]),
+                                   export("county_unemployment", TABLES["county_unemployment"]), (base, current))
+    facts, _ = build_dollar_facts(census, export("county_geo", TABLES["county_geo"]), indicators,
+                                  export("weather_panel", PANEL_SCHEMA))
+    tag = source_tag(exports)
+    facts = io.save_table(facts, "study_facts", fresh_path(spark, "tables", tag, "study_facts"))
+    changes = io.save_table(changes_from_facts(facts, base, current), "study_changes",
+                            fresh_path(spark, "tables", tag, "study_changes"))
+    return geo.choropleth_table(changes, boundaries, fill=map_fill).drop("has_polygon")

@@ -251,7 +251,124 @@ corr AS (
               THEN greatest(-1.0, least(1.0, regr_sxy(xb, xa) / sqrt(regr_sxx(xb, xa) * regr_syy(xb, xa)))) END AS r
   FROM long_pairs GROUP BY Commodity, var_a, var_b)"""
 
+_COUNTY_NUMBERS = f"""
+county_numbers AS (
+  SELECT * FROM (
+    SELECT Year, {_digits('State_ANSI')} * 1000 + {_digits('County_ANSI')} AS FIPS, trim(Data_Item, ' ') AS Data_Item,
+           Domain, Domain_Category, {_parse_number('Value')} AS value
+    FROM ag_census WHERE Geo_Level = 'COUNTY')
+  WHERE FIPS IS NOT NULL AND value IS NOT NULL)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "model_residuals": f"""WITH {_CHANGES},
+model AS (
+  SELECT Commodity, FIPS, Value_Change AS y, Unemployment_Change AS x1, Pop_Density_Change AS x2 FROM changes
+  WHERE Value_Change IS NOT NULL AND Unemployment_Change IS NOT NULL AND Pop_Density_Change IS NOT NULL),
+centred AS (
+  SELECT Commodity, FIPS, y, avg(y) OVER w AS my, y - avg(y) OVER w AS dy, x1 - avg(x1) OVER w AS d1,
+         x2 - avg(x2) OVER w AS d2, count(*) OVER w AS n
+  FROM model WINDOW w AS (PARTITION BY Commodity)),
+moments AS (
+  SELECT *, sum(d1 * d1) OVER w AS s11, sum(d2 * d2) OVER w AS s22, sum(d1 * d2) OVER w AS s12,
+         sum(d1 * dy) OVER w AS s1y, sum(d2 * dy) OVER w AS s2y, sum(dy * dy) OVER w AS syy
+  FROM centred WINDOW w AS (PARTITION BY Commodity)),
+fits AS (
+  SELECT *, my + (d1 * (s22 * s1y - s12 * s2y) + d2 * (s11 * s2y - s12 * s1y)) / (s11 * s22 - s12 * s12) AS fitted,
+         1 / n + (d1 * d1 * s22 - 2 * d1 * d2 * s12 + d2 * d2 * s11) / (s11 * s22 - s12 * s12) AS leverage
+  FROM moments WHERE n > 3 AND s11 * s22 - s12 * s12 > 1e-12 * s11 * s22),
+errors AS (
+  SELECT *, sum((y - fitted) * (y - fitted)) OVER (PARTITION BY Commodity) AS sse FROM fits),
+scored AS (
+  SELECT *, CASE WHEN sse > 1e-12 * syy AND 1 - leverage > 1e-9
+                 THEN (y - fitted) / sqrt(sse / (n - 3) * (1 - leverage)) END AS studentized
+  FROM errors)
+SELECT m.Commodity, m.FIPS, m.y AS Value_Change, s.fitted, m.y - s.fitted AS residual, s.leverage, s.studentized,
+       s.studentized * s.studentized * s.leverage / (3 * (1 - s.leverage)) AS cooks_distance
+FROM model m LEFT JOIN scored s USING (Commodity, FIPS)""",
+
+    "census_history": f"""WITH {_COUNTY_NUMBERS},
+yearly AS (
+  SELECT FIPS, Data_Item, Domain, Domain_Category, Year, max(value) AS value FROM county_numbers GROUP BY ALL),
+ordered AS (
+  SELECT *, lag(Year) OVER w AS previous_year, lag(value) OVER w AS previous_value, first_value(value) OVER w AS initial
+  FROM yearly WINDOW w AS (PARTITION BY FIPS, Data_Item, Domain, Domain_Category ORDER BY Year))
+SELECT FIPS, Data_Item, Domain, Domain_Category, Year, value, previous_year, previous_value,
+       {_pct('previous_value', 'value')} AS change_pct,
+       CASE WHEN value > 0 AND previous_value > 0
+            THEN (exp(ln(value / previous_value) / (Year - previous_year)) - 1) * 100 END AS annual_pct,
+       CASE WHEN initial <> 0 THEN value / initial * 100 END AS first_pct
+FROM ordered""",
+
+    "price_quantity_split": f"""WITH {_COUNTY_NUMBERS},
+split AS (
+  SELECT FIPS, Year, value, string_split(Data_Item, ' - ') AS parts FROM county_numbers
+  WHERE Domain = 'TOTAL' AND contains(Data_Item, ' - ')),
+figures AS (
+  SELECT FIPS, Year, array_to_string(parts[:-2], ' - ') AS item, parts[-1] AS measure, max(value) AS value
+  FROM split GROUP BY ALL),
+pairs AS (
+  SELECT b.FIPS, b.item, b.measure, b.value AS v0, c.value AS v1
+  FROM figures b JOIN figures c USING (FIPS, item, measure) WHERE b.Year = 2012 AND c.Year = 2017)
+SELECT v.FIPS, v.item, split_part(q.measure, ', MEASURED IN ', 1) AS basis,
+       substr(q.measure, strpos(q.measure, ', MEASURED IN ') + 14) AS unit,
+       v.v0 AS base_value, v.v1 AS current_value, q.v0 AS base_quantity, q.v1 AS current_quantity,
+       (v.v1 / q.v1 - v.v0 / q.v0) * (q.v0 + q.v1) / 2 AS price_effect,
+       (q.v1 - q.v0) * (v.v0 / q.v0 + v.v1 / q.v1) / 2 AS quantity_effect
+FROM pairs v JOIN pairs q USING (FIPS, item)
+WHERE v.measure = 'SALES, MEASURED IN $' AND q.v0 > 0 AND q.v1 > 0
+  AND (starts_with(q.measure, 'SALES, MEASURED IN ') OR starts_with(q.measure, 'PRODUCTION, MEASURED IN '))
+  AND NOT contains(q.measure, '$') AND NOT contains(q.measure, '/')""",
+
+    "withheld_estimates": f"""WITH {_ITEMS},
+cells AS (
+  SELECT Year, {_digits('State_ANSI')} AS state, trim(Data_Item, ' ') AS item, Domain, Domain_Category, Geo_Level,
+         {_digits('State_ANSI')} * 1000 + {_digits('County_ANSI')} AS FIPS, Ag_District_Code, trim(Value, ' ') AS text,
+         {_parse_number('Value')} AS number
+  FROM census_items WHERE DataUnit = '$' AND {_digits('State_ANSI')} IS NOT NULL),
+areas AS (
+  SELECT Year, state, item, Domain, Domain_Category, FIPS, CASE WHEN FIPS IS NULL THEN Ag_District_Code END AS district,
+         max(CASE WHEN text = '(Z)' THEN 0 ELSE number END) AS amount, bool_or(text = '(D)') AS hidden
+  FROM cells WHERE Geo_Level = 'COUNTY' GROUP BY ALL),
+sums AS (
+  SELECT Year, state, item, Domain, Domain_Category, coalesce(sum(amount), 0) AS published,
+         count(*) FILTER (WHERE amount IS NULL AND hidden) AS withheld
+  FROM areas GROUP BY ALL),
+states AS (
+  SELECT Year, state, item, Domain, Domain_Category, max(number) AS state_total
+  FROM cells WHERE Geo_Level = 'STATE' GROUP BY ALL)
+SELECT a.Year, a.FIPS, a.item AS Data_Item, a.Domain, a.Domain_Category, t.state_total, s.published, s.withheld,
+       CASE WHEN t.state_total >= s.published THEN (t.state_total - s.published) / s.withheld END AS estimate
+FROM areas a JOIN sums s USING (Year, state, item, Domain, Domain_Category)
+LEFT JOIN states t USING (Year, state, item, Domain, Domain_Category)
+WHERE a.amount IS NULL AND a.hidden AND a.FIPS IS NOT NULL""",
+
+    "weather_refetch_plan": f"""WITH {_FETCHES},
+spans AS (
+  SELECT FIPS, requested_at, coalesce(TRY_CAST(json_extract_string(payload, '$.metadata.resultset.offset') AS BIGINT), 1) AS first,
+         CAST(json_array_length(res) AS BIGINT) AS n, TRY_CAST(json_extract_string(payload, '$.metadata.resultset.count') AS BIGINT) AS total
+  FROM usable_fetches),
+totals AS (SELECT FIPS, arg_max(coalesce(total, 0), requested_at) AS total FROM spans GROUP BY FIPS),
+wanted AS (SELECT FIPS, unnest(range(1, total + 1)) AS position FROM totals WHERE FIPS IN (SELECT FIPS FROM county_geo)),
+held AS (SELECT DISTINCT FIPS, unnest(range(first, first + n)) AS position FROM spans)
+SELECT FIPS, (position - 1) // 1000 * 1000 + 1 AS "offset", 1000 AS "limit", 'cut off' AS reason, count(*) AS missing_records
+FROM wanted ANTI JOIN held USING (FIPS, position) GROUP BY ALL
+UNION ALL
+SELECT FIPS, 1, 1000, CASE WHEN FIPS IN (SELECT FIPS FROM weather_responses) THEN 'failed' ELSE 'never fetched' END, NULL
+FROM county_geo WHERE FIPS NOT IN (SELECT FIPS FROM totals)""",
+
+    "weather_anomalies": f"""WITH {_FETCHES},
+yearly AS (
+  SELECT FIPS, station, datatype, year, avg(value) AS v FROM latest
+  WHERE datatype IN {_MEASURES} AND year IS NOT NULL AND station IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+normals AS (
+  SELECT FIPS, station, datatype, avg(v) AS normal FROM yearly GROUP BY ALL HAVING count(*) >= 5),
+departures AS (
+  SELECT FIPS, datatype, year, count(*) AS stations, avg(v - normal) AS departure
+  FROM yearly JOIN normals USING (FIPS, station, datatype) GROUP BY ALL),
+spread AS (SELECT FIPS, datatype, stddev_samp(departure) AS sd FROM departures GROUP BY ALL)
+SELECT FIPS, datatype, year, stations, departure, CASE WHEN sd >= 1e-9 THEN departure / sd END AS score
+FROM departures JOIN spread USING (FIPS, datatype)""",
+
     "weather_coverage": f"""WITH {_FETCHES},
 kept AS (SELECT * FROM latest WHERE year IN {_YEARS} AND datatype IN {_MEASURES} AND value IS NOT NULL),
 per_key AS (

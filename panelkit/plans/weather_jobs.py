@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,3 +170,32 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("stations", F.lit(0)).cast("long").alias("stations"),
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         (F.lit(len(WEATHER_MEASURES)) - F.coalesce("_measures", F.lit(0))).cast("int").alias("imputed"))
+
+
+def weather_refetch_plan(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
+    """The requests still to be sent for each county of the geography, as page offsets with a reason."""
+    t = Tables(spark, data_dir)
+    return ws.refetch_plan(responses(spark, data_dir), t.county_geo, limit=limit)
+
+
+def weather_anomalies(spark: SparkSession, data_dir: str, min_years: int = 5) -> DataFrame:
+    """How far each county's year departs from the normals of its own stations, and how unusual that is.
+
+    Every station is compared with its own mean, so one that opens or closes does not shift
+    the county. Stations with fewer than ``min_years`` years of a measure are left out. The
+    observations arrive grouped by county, so none of these steps shuffles them again.
+    """
+    yearly = (latest_observations(spark, data_dir)
+              .where(F.col("datatype").isin(*WEATHER_MEASURES) & F.col("year").isNotNull()
+                     & F.col("station").isNotNull() & F.col("value").isNotNull())
+              .groupBy("FIPS", "station", "datatype", "year").agg(F.avg("value").alias("value")))
+    station = Window.partitionBy("FIPS", "station", "datatype")
+    county = Window.partitionBy("FIPS", "datatype")
+    departures = (yearly.select("FIPS", "datatype", "year", (F.col("value") - F.avg("value").over(station)).alias("_off"),
+                                F.count(F.lit(1)).over(station).alias("_years"))
+                  .where(F.col("_years") >= min_years)
+                  .groupBy("FIPS", "datatype", "year")
+                  .agg(F.count(F.lit(1)).alias("stations"), F.avg("_off").alias("departure")))
+    return (departures.withColumn("_spread", F.stddev_samp("departure").over(county))
+            .select("FIPS", "datatype", "year", "stations", "departure",
+                    F.when(F.col("_spread") >= 1e-9, F.col("departure") / F.col("_spread")).alias("score")))

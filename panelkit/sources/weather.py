@@ -9,7 +9,7 @@ Failed fetches are listed with a reason and never stop the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import extract_year
@@ -134,3 +134,50 @@ def fetch_status(responses: DataFrame, regions: DataFrame, key: str = "FIPS",
     return out.select(key, fetches.alias("fetches"), n_usable.alias("usable"), status.alias("status"),
                       "last_usable_at",
                       F.when(n_usable > 0, F.col("truncated")).alias("truncated"))
+
+
+def refetch_plan(responses: DataFrame, regions: DataFrame, key: str = "FIPS", payload: str = "payload",
+                 limit: int = 1000) -> DataFrame:
+    """Requests that would complete each region: ``key``, ``offset``, ``limit``, ``reason``, ``missing_records``.
+
+    A usable fetch holds one run of record positions. Each run is reduced to what no earlier
+    one covers, so the runs do not overlap, and is then counted page by page. What a page
+    lacks of the total that the latest usable fetch reports is still missing.
+    """
+    parsed = parse_payload(payload)
+    about = parsed["metadata"]["resultset"]
+    fetches = responses.select(
+        key, "requested_at", F.coalesce(about["offset"], F.lit(1)).alias("_first"),
+        F.coalesce(F.size(parsed["results"]), F.lit(0)).alias("_n"), about["count"].alias("_count"))
+    ok = F.col("_n") > 0
+    totals = fetches.groupBy(key).agg(
+        F.count_if(ok).alias("_usable"),
+        F.max_by(F.coalesce("_count", F.lit(0)), F.when(ok, F.col("requested_at"))).alias("_total"))
+    runs = fetches.where(ok).select(key, F.greatest("_first", F.lit(1)).alias("_first"),
+                                    (F.col("_first") + F.col("_n") - 1).alias("_last")).distinct()
+    before = Window.partitionBy(key).orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = (runs.withColumn("_first", F.greatest("_first", F.max("_last").over(before) + 1))
+             .where(F.col("_first") <= F.col("_last")))
+
+    def page(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / limit)
+
+    start = F.col("_page") * limit + 1
+    end = F.least(start + limit - 1, "_total")
+    pieces = fresh.select("*", F.explode(F.sequence(page("_first"), page("_last"))).alias("_page"))
+    # The last page is cut at the total, so covered positions are counted beside it.
+    wanted = totals.where("_total > 0").select(
+        key, "_total", F.explode(F.sequence(F.lit(0).cast("long"), page("_total"))).alias("_page"))
+    inside = F.when(F.col("_last").isNotNull(),
+                    F.greatest(F.least("_last", end) - F.greatest("_first", start) + 1, F.lit(0)))
+    cut = (wanted.join(pieces, [key, "_page"], "left").groupBy(key, "_page", "_total")
+           .agg(F.coalesce(F.sum(inside), F.lit(0)).alias("_held"))
+           .select(key, start.alias("offset"), (end - start + 1 - F.col("_held")).alias("missing_records"))
+           .where("missing_records > 0"))
+    known = regions.select(key).distinct()
+    never = known.join(totals, key, "left").where(F.coalesce("_usable", F.lit(0)) == 0).select(
+        key, F.lit(1).cast("long").alias("offset"),
+        F.when(F.col("_usable").isNull(), "never fetched").otherwise("failed").alias("reason"),
+        F.lit(None).cast("long").alias("missing_records"))
+    return (cut.join(known, key, "left_semi").withColumn("reason", F.lit("cut off")).unionByName(never)
+            .select(key, "offset", F.lit(limit).alias("limit"), "reason", "missing_records"))

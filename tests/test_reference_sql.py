@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from panelkit.plans import analysis_jobs, census_jobs, weather_jobs
+from panelkit.plans import analysis_jobs, census_jobs, county_jobs, weather_jobs
 from panelkit.plans.sql import REFERENCE_SQL
 from tests.compare import same_rows
 
@@ -16,7 +16,7 @@ TABLES = ("ag_census", "county_geo", "county_population", "county_unemployment",
 
 
 def job(name):
-    for module in (census_jobs, weather_jobs, analysis_jobs):
+    for module in (census_jobs, county_jobs, weather_jobs, analysis_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

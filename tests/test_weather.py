@@ -102,3 +102,22 @@ def test_stream_survives_restart_and_late_rows(spark):
     expected = ws.latest_observations(responses(spark, rows)).select(*final.columns)
     assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
     assert ingest.quarantine().count() == 6
+
+
+def test_refetch_plan_counts_what_overlapping_pages_leave(spark):
+    def fetch(fips, minute, offset, n, count):
+        results = [{"date": "2012-01-01", "datatype": "TAVG", "station": "A", "value": 1}] * n
+        body = {"metadata": {"resultset": {"offset": offset, "count": count, "limit": 10}}, "results": results}
+        at = dt.datetime(2020, 2, 1, 0, minute)
+        return fips, at, at, 200, json.dumps(body)
+
+    at = dt.datetime(2020, 2, 1)
+    rows = [fetch(1, 0, 1, 10, 35), fetch(1, 1, 6, 8, 35), fetch(1, 1, 6, 8, 35),  # holds 1 to 13 of 35
+            fetch(2, 0, 1, 5, 5), (3, at, at, 503, "oops")]
+    responses = spark.createDataFrame(
+        rows, "FIPS long, requested_at timestamp, fetched_at timestamp, http_status int, payload string")
+    regions = spark.createDataFrame([(i,) for i in range(1, 5)], "FIPS long")
+    plan = ws.refetch_plan(responses, regions, limit=10)
+    assert sorted(map(tuple, plan.collect())) == [
+        (1, 11, 10, "cut off", 7), (1, 21, 10, "cut off", 10), (1, 31, 10, "cut off", 5),
+        (3, 1, 10, "failed", None), (4, 1, 10, "never fetched", None)]
