@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,45 +18,40 @@ END_ID = 2
 #: Tokens in a shard, about: a shard ends with the document that passes this.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 
 SHARD_SCHEMA = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
-
-def _pieces(text: str) -> list[str]:
-    """The text cut before every blank."""
-    mark = "\0" if "\0" not in text else "\ud800"  # the latter stands in no valid text
-    return text.replace(" ", mark + " ").split(mark)
+#: Unicode white space. Python's own class also holds four control characters.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Where byte-level vocabularies cut text before they merge bytes: English endings, letters and
+#: digits, other characters, and white space but for a blank that belongs to the next word.
+_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w{_SPACE}]|_)+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class Encoder:
     """Token ids of texts, each distinct word encoded once.
 
-    A byte-level vocabulary never joins a word to the blank before the next one, so texts
-    are cut there and the pieces' ids are put together. Longer white space can form tokens
-    of its own; a text in which a blank follows any is encoded as a whole.
+    A byte-level vocabulary merges no bytes across the cuts of ``_WORDS``, so the words' ids
+    are put together. A text that spells out one of the added tokens is encoded as a whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[str, bytes | None] = {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, cut = self.known, [_pieces(text or "") for text in texts]
-        new = list({word for words in cut for word in words if word not in known})
-        known.update(zip(new, self._ids(new)))
-        known.update((word, None) for word in new if word[-1:].isspace())
-        joined = []
-        for text, words in zip(texts, cut):
-            try:
-                joined.append(b"".join(map(known.__getitem__, words)))
-            except TypeError:  # a piece that ends in white space has no ids of its own
-                joined += self._ids([text])
-        return joined
+        texts = [text or "" for text in texts]
+        cut = [[] if any(t in text for t in self.added) else _WORDS.findall(text) for text in texts]
+        new = list(set().union(*cut).difference(self.known))
+        self.known.update(zip(new, self._ids(new)))
+        return [b"".join(map(self.known.__getitem__, words)) if words else self._ids([text])[0]
+                for text, words in zip(texts, cut)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -15,7 +15,7 @@ from panelkit.llm.main_text import main_text, minimum_cut
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_vectors import near_vector_groups
 from panelkit.llm.sharding import balanced_shards, with_shard
-from panelkit.llm.token_files import read_token_counts, write_token_shards
+from panelkit.llm.token_files import Encoder, read_token_counts, write_token_shards
 from panelkit.llm.wavelet import STEP, WaveletMatrix
 
 
@@ -77,6 +77,20 @@ def test_token_shards_hold_the_tokenizers_ids(spark):
         start += len(ids)
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    """The texts are random mixes of characters that meet at word boundaries."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = Encoder(os.path.join(folder, "byte_bpe_50k.json"))
+    parts = [*" \t\n\r\x1c\x85\xa0\u3000'\"_-.,()abstmdé中²5٣\u0301\0😀", "'s", "'re", " '", "  ", "\n\n", "<|endoftext|>"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, size=n)) for n in rng.integers(0, 15, size=3000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        plain = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, encoder.kind).tolist() == plain, repr(text)
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((30, 16))
