@@ -166,7 +166,7 @@ def minimum_cut(leaning: list[float], edges: list[tuple[int, int, float]]) -> li
 
 
 def main_text(page: str | None) -> str:
-    """The page's main text: its content blocks in order, one a line."""
+    """The page's main text: its content blocks in order, with an empty line between them."""
     blocks = text_blocks(page or "")
     edges, last = [], {}
     for i, block in enumerate(blocks):
@@ -176,13 +176,13 @@ def main_text(page: str | None) -> str:
             edges.append((last[block.parent], i, _SAME_PARENT))
         last[block.parent] = i
     content = minimum_cut([_costs(b) for b in blocks], edges)
-    return "\n".join(b.text for b, keep in zip(blocks, content) if keep)
+    return "\n\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Rows ``(page_id, url, text, n_chars)``, one for each page.
 
-    ``text`` holds the article's blocks joined by line ends, white space within a block
+    ``text`` holds the article's blocks joined by two line ends, white space within a block
     reduced to single spaces and character references decoded. It is empty for a null or
     empty ``html`` and for pages without content. Repeated rows are kept; other columns
     are ignored.

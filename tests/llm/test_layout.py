@@ -113,7 +113,7 @@ def test_main_text_leaves_out_what_surrounds_the_article():
       <form><label>Your mail</label><input></form></article>
       <section id="comments"><p>I liked this article very much, thank you for writing it.</p></section></main>
       <aside><p>Read our other long and interesting stories about everything.</p></aside><footer>&copy; us</footer>"""
-    assert main_text(page) == "A title\nFirst & bold text.\nSecond paragraph, a < b.\nThird."
+    assert main_text(page) == "A title\n\nFirst & bold text.\n\nSecond paragraph, a < b.\n\nThird."
     assert main_text(None) == main_text("") == main_text("<div></div>") == ""
     assert minimum_cut([-5, 1, -5], [(0, 1, 1), (1, 2, 1)]) == [True] * 3
     assert minimum_cut([-5, 3, -5], [(0, 1, 1), (1, 2, 1)]) == [True, False, True]
