@@ -12,6 +12,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,44 +41,115 @@ _LABELS = {word: 8 for word in (
     "share sharing social related recommended pagination pager toolbar widget copyright disclaimer complementary "
     "contentinfo search masthead skip").split()} | {
     "article": -4, "articlebody": -4, "content": -2, "main": -3, "post": -2, "entry": -2, "story": -3, "body": -1}
+#: Elements whose articles are teasers for other pages.
+_APART = frozenset("nav footer aside menu dialog head".split())
+_COMMENTS = frozenset("comment comments comentarios kommentare disqus reply replies".split())
+#: Words of a name after which it says what the element has, and others that make it a state, a topic or a frame.
+_HAVING, _STATES = frozenset("has have with without no".split()), frozenset("enabled disabled open closed".split())
+_TOPICS, _FRAMES = frozenset("category cat tag topic format".split()), frozenset("wrap wrapper container layout".split())
 _ADJACENT, _SAME_PARENT, _HEADER_IN_ARTICLE = 0.8, 0.8, -1
 
 
 class _Block:
-    __slots__ = ("text", "linked", "against", "parent")
+    __slots__ = ("text", "linked", "against", "element", "parent")
 
-    def __init__(self, text: str, linked: int, against: float, parent: int):
-        self.text, self.linked, self.against, self.parent = text, linked, against, parent
+    def __init__(self, text: str, linked: int, element: int, parent: int):
+        self.text, self.linked, self.against, self.element, self.parent = text, linked, 0.0, element, parent
 
 
-def _against(tag: str, attributes: str, above: float) -> float:
-    """What the element adds to the cost of calling its text content."""
-    cost = _ELEMENTS.get(tag, 0)
-    if tag == "header" and above < 0:
-        cost = _HEADER_IN_ARTICLE
-    if attributes and tag not in ("html", "body"):
-        if _HIDDEN.search(attributes):
-            cost += 8
-        words = {w.lower() for name in _NAMES.findall(attributes) for w in _WORD.findall(name)}
-        found = [_LABELS[w] for w in words if w in _LABELS]
-        if found:
-            cost += max(found) if max(found) > 0 else min(found)
-    return cost
+class _Element:
+    __slots__ = ("tag", "parent", "hidden", "label", "weak", "comments", "apart", "main", "size", "titled")
+
+    def __init__(self, tag: str, parent: int, attributes: str, above: _Element | None):
+        self.tag, self.parent = tag, parent
+        self.hidden = bool(attributes and _HIDDEN.search(attributes)) and tag not in ("html", "body")
+        self.label, self.weak, comments = _labels(attributes) if attributes and tag not in ("html", "body") else (0, 0, False)
+        self.comments = comments or above is not None and above.comments
+        self.apart = self.hidden or tag in _APART or above is not None and above.apart
+        self.main = tag == "main" or above is not None and above.main
+        self.size, self.titled = 0, tag == "h1"
+
+
+@lru_cache(maxsize=4096)
+def _labels(attributes: str) -> tuple[float, float, bool]:
+    """What an element's names add to its cost, what they add as weak evidence, and whether they mean comments."""
+    good, bad, sure, comments = 0.0, 0.0, False, False
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in _WORD.findall(name)]
+            words = words[:next((i for i, w in enumerate(words) if w in _HAVING), len(words))]
+            costs = [_LABELS[w] for w in words if w in _LABELS]
+            if not costs or max(costs) > 0 and words[-1] in _STATES:
+                continue
+            if max(costs) < 0 or costs[0] < 0 and "sidebar" in words and words[-1] in _FRAMES:
+                good = min(good, *costs)
+                continue
+            bad = max(bad, *costs)
+            # Beside a name for content, these tell its topic or the page's layout.
+            sure = sure or not (words[0] in _TOPICS or "sidebar" in words and len(words) > 1)
+            comments = comments or words[0] in _COMMENTS or words[-1] in _COMMENTS
+    weak = good + (bad > 0)
+    return bad if bad and (sure or not good) else weak, weak, comments
+
+
+def _levels(elements: list[_Element], articles: set[int], around: set[int]) -> list[float]:
+    """What each element adds, with all around it, to the cost of calling its text content.
+
+    Names are weak evidence on ``articles`` and on the elements ``around`` them, and what
+    surrounds an article does not count against it.
+    """
+    levels = [0.0]
+    for i, element in enumerate(elements[1:], 1):
+        above = levels[element.parent]
+        if i in articles:
+            above = min(above, 0)
+        own = _HEADER_IN_ARTICLE if element.tag == "header" and above < 0 else _ELEMENTS.get(element.tag, 0)
+        own += 8 * element.hidden + (element.weak if i in articles or i in around else element.label)
+        # What sets boilerplate apart holds for everything inside, however good its surroundings.
+        levels.append(max(above, 0) + own if own > 1 else above if above > 3 else above + own)
+    return levels
+
+
+def _judge(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Set what speaks against each block, by the elements it stands in."""
+    for block in blocks:
+        elements[block.element].size += len(block.text)
+    for element in reversed(elements[1:]):
+        elements[element.parent].size += element.size
+        elements[element.parent].titled |= element.titled
+    levels = _levels(elements, set(), set())
+    # Comments may be articles too, but have no main heading.
+    own = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and not e.apart and (e.titled or not e.comments)]
+    articles = {i for i in own if elements[i].tag == "main"}
+    inside = [i for i in own if elements[i].tag == "article" and (elements[i].main or not articles)]
+    if inside:
+        articles.add(max(inside, key=lambda i: elements[i].size))
+    if any(levels[i] > -4 for i in articles):
+        # An article in doubtful surroundings is the page's own unless more text stands elsewhere without doubt.
+        plain = sum(len(b.text) - b.linked for b in blocks if levels[b.element] <= 0)
+        articles = {i for i in articles if levels[i] <= 0 or elements[i].size > plain}
+        around = set()
+        for i in articles:
+            while i := elements[i].parent:
+                around.add(i)
+        levels = _levels(elements, articles, around)
+    for block in blocks:
+        block.against = levels[block.element]
 
 
 def text_blocks(page: str) -> list[_Block]:
     """The page's blocks of text in order, without scripts, styles and comments."""
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    elements = [_Element("", 0, "", None)]
+    stack: list[tuple[str, int]] = [("", 0)]
     blocks: list[_Block] = []
     parts: list[str] = []
-    linked, in_link, elements, at = 0, False, 0, 0
+    linked, in_link, at = 0, False, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, against, _ = stack[-1]
-            blocks.append(_Block(text, linked, against, stack[-2][2] if len(stack) > 1 else 0))
+            blocks.append(_Block(text, linked, stack[-1][1], stack[-2][1] if len(stack) > 1 else 0))
         parts.clear()
         linked = 0
 
@@ -106,14 +178,13 @@ def text_blocks(page: str) -> list[_Block]:
                 stack.pop()  # these end where the next one begins
             elif stack[-1][0] == "p":
                 stack.pop()
-            elements += 1
             above = stack[-1][1]
-            own = _against(tag, found[4] or "", above)
-            # What sets boilerplate apart holds for everything inside, however good its surroundings.
-            stack.append((tag, max(above, 0) + own if own > 0 else above if above > 3 else above + own, elements))
+            stack.append((tag, len(elements)))
+            elements.append(_Element(tag, above, found[4] or "", elements[above]))
     if at < len(page):
         parts.append(page[at:])
     close()
+    _judge(elements, blocks)
     return blocks
 
 

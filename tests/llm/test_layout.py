@@ -119,6 +119,20 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert minimum_cut([-5, 3, -5], [(0, 1, 1), (1, 2, 1)]) == [True, False, True]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar">{}</div>', '<div class="content-sidebar-wrap">{}</div>',
+    '<div class="content-sidebar-wrap"><main class="content"><article>{}</article></main></div>',
+    '<article class="post category-social">{}</article>', '<div class="post tag-advertising">{}</div>',
+    '<div id="social"><div class="comments-open"><article class="advertising">{}</article></div></div>',
+    '<form id="search"><main>{}</main></form>'])
+def test_names_around_an_article_do_not_hide_it(page):
+    text = "<h1>A title</h1><p>The first paragraph of the article.</p><p>The second one is here.</p>"
+    rest = """<div class="sidebar"><article><p>Another story that you may like to read.</p></article></div>
+      <section id="comments"><article><p>I liked this very much, thank you.</p></article></section>"""
+    assert main_text(page.format(text) + rest) == (
+        "A title\n\nThe first paragraph of the article.\n\nThe second one is here.")
+
+
 def test_license_notices_are_located(spark):
     text = "Some é words.\nreleased under  the MIT License.\nMore. " + TEMPLATES["ISC"].replace("copies", "all copies")
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "A license to print money.")], "doc_id long, text string")
