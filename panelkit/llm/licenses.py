@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -10,8 +11,17 @@ from pyspark.sql import DataFrame
 
 from panelkit.llm.word_hashes import mix, row_blocks, text_bytes, word_hashes
 
-#: Words in a fingerprint, fingerprints among which the smallest is kept, and words an alignment may shift.
-RUN, WINDOW, BAND = 3, 2, 4
+#: Words in a fingerprint, and fingerprints among which the smallest is kept.
+RUN, WINDOW = 3, 2
+#: What a word in common is worth in an alignment, when each word that only the text has costs 1.
+GAIN = 3
+
+_MARK = np.ones(256, dtype=bool)
+_MARK[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *range(128, 256)]] = False
+_DIGIT = np.zeros(256, dtype=bool)
+_DIGIT[[*b"0123456789"]] = True
+#: What may follow a match's last word and still belong to it.
+_CLOSING = re.compile(rb"""[.,;:!?)\]"'/>]*""")
 
 #: Notices by license, as projects print them.
 TEMPLATES = {
@@ -62,9 +72,19 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return total
 
 
+def _unmarked(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts with blanks for punctuation and comment marks, but for points within numbers."""
+    mark = _MARK[raw]
+    points = np.flatnonzero(raw[1:-1] == ord(".")) + 1
+    points = points[_DIGIT[raw[points - 1]] & _DIGIT[raw[points + 1]]]
+    mark[points[~np.isin(points, np.append(offsets, offsets - 1))]] = False
+    return np.where(mark, np.uint8(32), raw)
+
+
 def _words(text: str) -> np.ndarray:
     raw = np.frombuffer(text.encode(), dtype=np.uint8)
-    return word_hashes(raw, np.array([0, len(raw)]))[0]
+    offsets = np.array([0, len(raw)])
+    return word_hashes(_unmarked(raw, offsets), offsets)[0]
 
 
 class Templates:
@@ -82,32 +102,44 @@ class Templates:
         self.prints = np.array(sorted(self.index), dtype=np.uint64)
 
 
-def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Longest common subsequence within ``BAND`` words of a diagonal: ``(matched, first, last)`` words of the text.
+def align(template: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
+    """The template's places in a text as ``(matched, first, last)`` words, the best for each first word.
 
-    ``shift`` is where the template's first word would stand.
+    Words of the template may be missing anywhere. Words may be inserted anywhere too, as
+    long as those in common beyond them are worth it.
     """
-    none = (0, -1, -1)
-    above: dict[int, tuple[int, int, int]] = {}
-    for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(shift + i - BAND, 0), min(shift + i + BAND + 1, len(words))):
-            best = max(above.get(j, none), row.get(j - 1, none), key=lambda x: x[0])
-            if words[j] == word:
-                n, first, _ = above.get(j - 1, none)
-                if n + 1 > best[0]:
-                    best = (n + 1, first if n else j, j)
-            row[j] = best
-        above = row or above
-    return max(above.values(), default=none, key=lambda x: x[0])
+    column = np.arange(len(words) + 1)
+    # Score, first word and words in common of the best alignment that ends before each word.
+    score, first, matched = np.zeros_like(column), column, np.zeros_like(column)
+    for word in template:
+        hits = np.flatnonzero(words == word)
+        if not len(hits):
+            continue
+        own, begin, n = score.copy(), first.copy(), matched.copy()
+        better = hits[score[hits] + GAIN > score[hits + 1]]
+        own[better + 1] = score[better] + GAIN
+        begin[better + 1] = first[better]
+        n[better + 1] = matched[better] + 1
+        # Carried on over inserted words, each alignment loses 1 a word.
+        level = own + column
+        best = np.maximum.accumulate(level)
+        source = np.maximum.accumulate(np.where(level == best, column, 0))
+        score = best - column
+        gone = score <= 0
+        score[gone] = 0
+        first, matched = np.where(gone, column, begin[source]), np.where(gone, 0, n[source])
+    ends = np.flatnonzero(matched)
+    ends = ends[np.lexsort((ends, -score[ends], first[ends]))]
+    ends = ends[np.append(True, first[ends][1:] != first[ends][:-1])] if len(ends) else ends
+    return [(int(matched[e]), int(first[e]), int(e) - 1) for e in ends]
 
 
 def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
     """License texts and notices found in documents, one row for each place.
 
     Returns ``doc_id, license, coverage, start, end, matched``: the share of the template's
-    words found in order, the byte span in the UTF-8 text and its wording. Case and white
-    space do not matter. Where matches overlap, the one with most words stays. Null and
+    words found in order, the byte span in the UTF-8 text and its wording. Case, white
+    space, punctuation and comment marks do not matter. Where matches overlap, the one with most words stays. Null and
     empty texts have no matches; other columns are ignored.
 
     Every text is searched whole. Winnowed runs of three words name the places; a template
@@ -124,7 +156,8 @@ def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, cover
             for low, high in row_blocks(offsets):
                 own = offsets[low:high + 1]
                 raw = data[own[0]:own[-1]]
-                words, first, row = word_hashes(raw, own - own[0])
+                plain = _unmarked(raw, own - own[0])
+                words, first, row = word_hashes(plain, own - own[0])
                 runs = _runs(words)
                 likely = np.flatnonzero(small[runs >> np.uint64(48)])
                 likely = likely[np.isin(runs[likely], templates.prints)]
@@ -132,9 +165,10 @@ def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, cover
                 bounds = np.searchsorted(row, np.arange(high - low + 1))
                 for r in np.unique(row[likely]):
                     a, b = bounds[r], bounds[r + 1]
+                    text = slice(own[r] - own[0], own[r + 1] - own[0])
                     rows += [(low + int(r), *match) for match in _matches(
                         templates, words[a:b], likely[(likely >= a) & (likely < b)] - a, runs[a:b], coverage,
-                        first[a:b] - (own[r] - own[0]), raw[own[r] - own[0]:own[r + 1] - own[0]])]
+                        first[a:b] - text.start, raw[text], plain[text])]
             at, names, shares, starts, ends, spans = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(names, pa.string()),
@@ -145,26 +179,50 @@ def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, cover
         found, "doc_id long, license string, coverage double, start long, end long, matched string")
 
 
+def _regions(hits: list[tuple[int, int]], size: int, end: int) -> Iterator[tuple[int, int]]:
+    """Stretches of text that hold whole alignments of a template through its hits ``(word, word of the template)``."""
+    low = high = 0
+    for p, at in hits:
+        # So many words may be inserted before those that remain no longer make up for them.
+        begin, until = max(p - (GAIN + 1) * at, 0), min(p + (GAIN + 1) * (size - at), end)
+        if begin > high:
+            if high:
+                yield low, high
+            low, high = begin, until
+        elif not high:
+            low, high = begin, until
+        else:
+            low, high = min(low, begin), max(high, until)
+    if high:
+        yield low, high
+
+
 def _matches(templates: Templates, words: np.ndarray, places: np.ndarray, runs: np.ndarray, coverage: float,
-             first: np.ndarray, raw: np.ndarray) -> list[tuple]:
+             first: np.ndarray, raw: np.ndarray, plain: np.ndarray) -> list[tuple]:
     """The matches in one text, from the words where known runs start."""
-    tried: dict[int, int] = {}
+    hits: dict[int, list[tuple[int, int]]] = {}
+    for p in places.tolist():
+        for t, at in templates.index[int(runs[p])]:
+            hits.setdefault(t, []).append((p, at))
     matches = []
-    for t, shift in sorted({(t, int(p) - at) for p in places for t, at in templates.index[int(runs[p])]}):
-        if t in tried and shift - tried[t] <= BAND // 2:
-            continue  # the last alignment's band covers this diagonal
-        tried[t] = shift
-        n, a, b = align(templates.words[t], words, shift)
-        if n >= coverage * len(templates.words[t]):
-            matches.append((n, a, b, t))
+    for t, found in hits.items():
+        template = templates.words[t]
+        for low, high in _regions(found, len(template), len(words)):
+            near = words[low:high]
+            if np.isin(template, near).sum() >= coverage * len(template):
+                matches += [(n, low + a, low + b, t) for n, a, b in align(template, near) if n >= coverage * len(template)]
     kept: list[tuple[int, int, int, int]] = []
     for match in sorted(matches, key=lambda m: (-m[0], m[2] - m[1], m[1], m[3])):
         if all(match[2] < a or match[1] > b for _, a, b, _ in kept):
             kept.append(match)
     out = []
     for n, a, b, t in sorted(kept, key=lambda m: m[1]):
+        last = int(first[b])
         end = int(first[b + 1]) if b + 1 < len(first) else len(raw)
-        span = raw[first[a]:end].tobytes().rstrip(b" \t\n\v\f\r")
+        gap = np.flatnonzero(plain[last:end] == 32)
+        end = last + int(gap[0]) if len(gap) else end
+        end = _CLOSING.match(raw[end:end + 8].tobytes()).end() + end
+        span = raw[first[a]:end].tobytes()
         out.append((templates.names[t], n / len(templates.words[t]), int(first[a]), int(first[a]) + len(span),
                     span.decode("utf-8")))
     return out

@@ -140,3 +140,17 @@ def test_license_notices_are_located(spark):
     assert [(r.doc_id, r.license, r.coverage >= 0.9) for r in found] == [(1, "MIT notice", True), (1, "ISC", True)]
     assert all(text.encode()[r.start:r.end].decode() == r.matched for r in found)
     assert found[0].matched == "released under  the MIT License."
+
+
+def test_long_licenses_are_found_in_comments_and_with_changes(spark):
+    words = TEMPLATES["MIT"].split()
+    lines = [" ".join(words[i:i + 10]) for i in range(0, len(words), 10)]
+    half = len(words) // 2
+    texts = ["/*\n" + "".join(f" * {line}\n" for line in lines) + " */\nint x;", "".join(f"# {line}\n" for line in lines),
+             "".join(f"REM {line}\n" for line in lines), " ".join(words[:half] + ["new"] * 30 + words[half:]),
+             " ".join(words[:half - 10] + words[half + 10:]), " ".join(words * 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_matches(docs).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, "MIT") for i in (0, 1, 2, 3, 4, 5, 5, 5)]
+    assert all(texts[r.doc_id][r.start:r.end] == r.matched for r in found)
+    assert all(r.matched.startswith("Permission is") and r.matched.endswith("THE SOFTWARE.") for r in found)
