@@ -21,9 +21,9 @@ _MARK[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", *rang
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[[*b"0123456789"]] = True
 #: What may follow a match's last word and still belong to it.
-_CLOSING = re.compile(rb"""[.,;:!?)\]"'/>]*""")
+_CLOSING = re.compile(rb"""(?:\.0(?!\d))?[.,;:!?)\]"'/>]*""")
 
-#: Notices by license, as projects print them.
+#: Notices by license, as projects print them. What follows a colon in a name tells wordings apart and is not reported.
 TEMPLATES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -57,12 +57,70 @@ TEMPLATES = {
         "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
         "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
         "GNU General Public License for more details."),
+    "BSD-2-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+        '"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF '
+        "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+        "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+        "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR "
+        "BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+        "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF "
+        "THE POSSIBILITY OF SUCH DAMAGE."),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 }
 
 
+def _siblings() -> dict[str, str]:
+    """Notices that differ from those above in a few deciding words."""
+    found = {f"{name} notice": f"Released under the {name} License." for name in ("BSD", "ISC", "Apache")}
+    found |= {f"BSD-{n}-Clause notice": f"Released under the BSD {n}-Clause License." for n in (2, 3)}
+    found["Apache notice: licensed"] = "Licensed under the Apache License."
+    found["BSD-3-Clause"] = TEMPLATES["BSD-2-Clause"].replace(
+        "THIS SOFTWARE IS PROVIDED", "Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission. "
+        "THIS SOFTWARE IS PROVIDED")
+    start, end = (TEMPLATES["MIT"].index(x) for x in (", subject to", " THE SOFTWARE IS"))
+    found["MIT-0"] = TEMPLATES["MIT"][:start] + "." + TEMPLATES["MIT"][end:]
+    header = TEMPLATES["GPL-3.0-or-later"]
+    later = header[header.index(", either version"):header.index(" This program is distributed")]
+    for short, kind, versions in (("GPL", "", "123"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3"),
+                                  ("LGPL", "Library ", "2")):
+        public = f"GNU {kind}General Public License"
+        found[f"{short} notice: {kind}"] = f"This work is licensed under the {public}."
+        for version in versions:
+            name = f"{short}-{version}" + ".0" * ("." not in version)
+            found[f"{name} notice"] = f"This work is licensed under the {public}, version {version}."
+            own = header.replace("GNU General Public License", public)
+            found[f"{name}-or-later"] = own.replace("version 3", f"version {version}")
+            found[f"{name}-only"] = own.replace(later, ".").replace(f"{public} as", f"{public} version {version} as")
+    for kind, words in {"BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial",
+                        "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+        work = f"This work is licensed under a Creative Commons Attribution{words}"
+        found[f"CC-{kind} notice"] = f"{work} License."
+        for version, scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+            found[f"CC-{kind}-{version} notice: in full"] = f"{work} {version} {scope} License."
+            found[f"CC-{kind}-{version} notice: in short"] = f"Licensed under CC {kind} {version}."
+    return {name: text for name, text in found.items() if text not in TEMPLATES.values()}
+
+
+TEMPLATES |= _siblings()
+
+#: Names that a match must share with its template, and terms that it must share and may not add.
+_NAMES = frozenset("mit bsd isc apache mozilla gnu creative cc".split())
+_TERMS = frozenset("lesser affero noncommercial sharealike noderivatives noderivs nc sa nd".split())
+
+
+def _spellings(word: str) -> list[str]:
+    """A deciding word as texts write it."""
+    return [word, "v" + word] if word[0].isdigit() else [word, "noderivs"] if word == "noderivatives" else [word]
+
+
 def _runs(words: np.ndarray) -> np.ndarray:
     """Hash of the run of words that starts at each word, as far as whole runs go."""
     n = max(len(words) - RUN + 1, 0)
@@ -73,11 +131,16 @@ def _runs(words: np.ndarray) -> np.ndarray:
 
 
 def _unmarked(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts with blanks for punctuation and comment marks, but for points within numbers."""
+    """The texts with blanks for punctuation and comment marks, but for points within numbers; 2.0 becomes 2."""
     mark = _MARK[raw]
     points = np.flatnonzero(raw[1:-1] == ord(".")) + 1
     points = points[_DIGIT[raw[points - 1]] & _DIGIT[raw[points + 1]]]
-    mark[points[~np.isin(points, np.append(offsets, offsets - 1))]] = False
+    points = points[~np.isin(points, np.append(offsets, offsets - 1))]
+    after = np.minimum(points + 2, len(raw) - 1)
+    more = _DIGIT[raw[after]] & (after == points + 2) & ~np.isin(after, offsets)
+    whole = (raw[points + 1] == ord("0")) & ~more
+    mark[points[~whole]] = False
+    mark[points[whole] + 1] = True
     return np.where(mark, np.uint8(32), raw)
 
 
@@ -88,11 +151,18 @@ def _words(text: str) -> np.ndarray:
 
 
 class Templates:
-    """Word hashes of each template and an inverted index of their winnowed fingerprints."""
+    """Word hashes of each template, what decides for it, and an inverted index of their winnowed fingerprints."""
 
     def __init__(self, texts: Mapping[str, str]):
-        self.names = list(texts)
+        self.names = [name.split(":")[0] for name in texts]
         self.words = [_words(text) for text in texts.values()]
+        self.deciding, self.barred = [], []
+        for text in texts.values():
+            own = {w for w in re.findall(r"\d+(?:\.\d+)*|[a-z]+\d*", text.lower())}
+            self.deciding.append([_words(" ".join(_spellings(w))) for w in sorted(own)
+                                  if w in _NAMES or w in _TERMS or w[0].isdigit()])
+            known = {x for w in own for x in _spellings(w)}
+            self.barred.append(_words(" ".join(sorted(_TERMS - known))))
         self.index: dict[int, list[tuple[int, int]]] = {}
         for t, words in enumerate(self.words):
             runs = _runs(words)
@@ -101,6 +171,14 @@ class Templates:
                 self.index.setdefault(int(runs[at]), []).append((t, at))
         self.prints = np.array(sorted(self.index), dtype=np.uint64)
 
+    def decided(self, t: int, words: np.ndarray) -> bool:
+        """Whether the words hold the template's license name, version and terms."""
+        return all((words[:, None] == spellings).any() for spellings in self.deciding[t])
+
+    def barring(self, t: int, words: np.ndarray) -> bool:
+        """Whether the words hold terms that only other licenses have."""
+        return bool(np.isin(words, self.barred[t]).any())
+
 
 def align(template: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]:
     """The template's places in a text as ``(matched, first, last)`` words, the best for each first word.
@@ -139,7 +217,9 @@ def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, cover
 
     Returns ``doc_id, license, coverage, start, end, matched``: the share of the template's
     words found in order, the byte span in the UTF-8 text and its wording. Case, white
-    space, punctuation and comment marks do not matter. Where matches overlap, the one with most words stays. Null and
+    space, punctuation and comment marks do not matter. A license's name, version and terms
+    must be there whatever the coverage. Where matches overlap, the one with most words
+    stays, and of equal ones that of the shorter template. Null and
     empty texts have no matches; other columns are ignored.
 
     Every text is searched whole. Winnowed runs of three words name the places; a template
@@ -209,10 +289,12 @@ def _matches(templates: Templates, words: np.ndarray, places: np.ndarray, runs:
         template = templates.words[t]
         for low, high in _regions(found, len(template), len(words)):
             near = words[low:high]
-            if np.isin(template, near).sum() >= coverage * len(template):
-                matches += [(n, low + a, low + b, t) for n, a, b in align(template, near) if n >= coverage * len(template)]
+            if templates.decided(t, near) and np.isin(template, near).sum() >= coverage * len(template):
+                matches += [(n, low + a, low + b, t) for n, a, b in align(template, near)
+                            if n >= coverage * len(template) and templates.decided(t, near[a:b + 1])
+                            and not templates.barring(t, near[a:b + 1])]
     kept: list[tuple[int, int, int, int]] = []
-    for match in sorted(matches, key=lambda m: (-m[0], m[2] - m[1], m[1], m[3])):
+    for match in sorted(matches, key=lambda m: (-m[0], len(templates.words[m[3]]), m[2] - m[1], m[1], m[3])):
         if all(match[2] < a or match[1] > b for _, a, b, _ in kept):
             kept.append(match)
     out = []

@@ -154,3 +154,18 @@ def test_long_licenses_are_found_in_comments_and_with_changes(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, "MIT") for i in (0, 1, 2, 3, 4, 5, 5, 5)]
     assert all(texts[r.doc_id][r.start:r.end] == r.matched for r in found)
     assert all(r.matched.startswith("Permission is") and r.matched.endswith("THE SOFTWARE.") for r in found)
+
+
+def test_deciding_words_tell_licenses_apart(spark):
+    gpl, cc = "This work is licensed under the GNU {}", "This work is licensed under a Creative Commons Attribution{} License."
+    texts = {gpl.format("General Public License, version 2."): "GPL-2.0 notice",
+             gpl.format("General Public License, version 3.0."): "GPL-3.0 notice",
+             gpl.format("Lesser General Public License, version 2.1."): "LGPL-2.1 notice",
+             gpl.format("General Public License."): "GPL notice", cc.format(" 4.0 International"): "CC-BY-4.0 notice",
+             cc.format("-ShareAlike 4.0 International"): "CC-BY-SA-4.0 notice",
+             cc.format("-NonCommercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0 notice",
+             "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0 notice", "Released under the BSD License.": "BSD notice"}
+    texts |= {TEMPLATES[name]: name for name in TEMPLATES if "notice" not in name}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_matches(docs).collect())
+    assert found == list(enumerate(texts.values()))
