@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm.contamination import benchmark_leaks
-from panelkit.llm.language_id import UNKNOWN, predict, train
+from panelkit.llm.language_id import UNKNOWN, has_letters, predict, train
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.sharding import with_shard
@@ -25,9 +25,15 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text has no recognisable language: no letters, or no language likelier than not."""
-    found = predict(docs, *train(docs))
-    return _without(docs, found.where((found.lang_pred == UNKNOWN) | (found.score < 0.5)), "unknown_language")
+    """Drop documents without letters, and those more like random letters than like the labelled documents.
+
+    Where no document with letters has a label, all with letters stay.
+    """
+    languages, weights = train(docs.where(has_letters()))
+    if not languages:
+        return _without(docs, docs.where(~has_letters()), "unknown_language")
+    found = predict(docs, languages, weights)
+    return _without(docs, found.where((found.lang_pred == UNKNOWN) | (found.fit < 0.5)), "unknown_language")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

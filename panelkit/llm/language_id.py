@@ -83,19 +83,33 @@ def train(docs: DataFrame, smoothing: float = 0.5) -> tuple[list[str], np.ndarra
     return languages, np.log(counts / counts.sum(axis=0))
 
 
+def has_letters():
+    """Whether the text holds a letter of any script."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
-    """Rows ``(doc_id, lang_pred, score)``: the likeliest language of each text and its posterior.
+    """Rows ``(doc_id, lang_pred, score, fit)``: the likeliest language of each text and its posterior.
+
+    The posterior only compares the learned languages. ``fit`` tells whether the text is
+    in any of them: its mean log-probability per n-gram, on a scale from 0 for random
+    n-grams to 1 for the mean of all that the language was learned from.
 
-    Texts that are null or hold no letter are ``und`` with score 0, as is everything when
+    Texts that are null or hold no letter are ``und`` with score and fit 0, as is everything when
     nothing was learned. Only the text is used. Languages are equally likely beforehand.
     """
+    chance = np.exp(log_probabilities)
+    learned = chance - chance.min(axis=0, initial=1)  # in proportion to the counts, without their smoothing
+    random = log_probabilities.mean(axis=0)
+    usual = (learned * log_probabilities).sum(axis=0) / np.maximum(learned.sum(axis=0), 1e-300)
+    spread = np.where(learned.sum(axis=0) > 1e-9, usual - random, np.inf)
     weights = docs.sparkSession.sparkContext.broadcast(np.vstack([log_probabilities, np.zeros(len(languages))]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = weights.value
         for batch in batches:
             names = np.full(batch.num_rows, UNKNOWN, dtype=object)
-            scores = np.zeros(batch.num_rows)
+            scores, fits = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             lettered = batch.column(2).to_numpy(zero_copy_only=False)
             for first, buckets, bounds in ngram_buckets(batch.column(1)):
                 filled = np.flatnonzero((np.diff(bounds) > 0) & lettered[first:first + len(bounds) - 1])
@@ -103,16 +117,20 @@ def predict(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray
                     continue
                 sums = np.stack([np.add.reduceat(table[:, k][buckets], bounds[:-1][np.diff(bounds) > 0])
                                  for k in range(len(languages))], axis=1)
-                sums = sums[np.isin(np.flatnonzero(np.diff(bounds) > 0), filled)]
+                own = np.isin(np.flatnonzero(np.diff(bounds) > 0), filled)
+                sums = sums[own]
+                n = np.add.reduceat(buckets < BUCKETS, bounds[:-1][np.diff(bounds) > 0], dtype=np.int64)[own]
                 best = sums.argmax(axis=1)
                 names[first + filled] = np.array(languages, dtype=object)[best]
                 scores[first + filled] = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
+                mean = sums.max(axis=1) / np.maximum(n, 1)
+                fits[first + filled] = np.where(n > 0, (mean - random[best]) / spread[best], 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(fits)],
+                ["doc_id", "lang_pred", "score", "fit"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(
-        scored, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text", has_letters().alias("lettered")).mapInArrow(
+        scored, "doc_id long, lang_pred string, score double, fit double")
 
 
 def held_out(doc_id: str = "doc_id"):

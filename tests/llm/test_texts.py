@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from panelkit.llm.contamination import benchmark_leaks
 from panelkit.llm.language_id import UNKNOWN, identify_languages
 from panelkit.llm.near_duplicates import near_duplicate_groups
@@ -100,3 +102,16 @@ def test_languages_of_held_out_texts(spark):
     assert len(held) > 10 and all(found[i].lang_pred == lang for i, lang in held)
     assert [found[i].lang_pred for i in (100, 101, 102, 103)] == [UNKNOWN] * 3 + ["en"]
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_texts_in_languages_never_learned_are_dropped(spark):
+    words = {"en": "the of and with that this from have there which", "de": "der die und nicht mit sich auf eine ist dem"}
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=40)), lang) for i in range(60) for lang in ["en" if i % 2 else "de"]]
+    other = [(100, "Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.", None),
+             (101, "学而时习之不亦说乎有朋自远方来不亦乐乎人不知而不愠不亦君子乎", None), (102, "12 34 !", None), (103, None, None),
+             (104, "there and with the", None)]
+    docs = spark.createDataFrame(rows + other, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {*range(60), 104}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in known_language(spark, unlabelled, "").collect()} == {*range(60), 100, 101, 104}
