@@ -164,6 +164,8 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of each segment that other segments under its key also hold."""
     def found(table: pa.Table) -> pa.RecordBatch:
+        # Pieces of one key overlap; a segment that came with two of them must not match itself.
+        table = table.take(np.sort(np.unique(table.column("segment").to_numpy(), return_index=True)[1]))
         strings, leads = table.column("bytes").to_pylist(), table.column("lead").to_pylist()
         rows = [(segment, a, b) for segment, starts in zip(table.column("segment").to_pylist(),
                                                            shared_windows(strings, leads)) for a, b in _spans(starts)]

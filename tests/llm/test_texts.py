@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from corpus_pipeline import known_language
 from panelkit.llm.contamination import benchmark_leaks
 from panelkit.llm.language_id import UNKNOWN, identify_languages
 from panelkit.llm.near_duplicates import near_duplicate_groups
-from panelkit.llm.repeated_text import remove_repeated_text
+from panelkit.llm.repeated_text import _shared, remove_repeated_text
 from panelkit.llm.suffix_order import suffix_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, component string"
@@ -71,6 +72,13 @@ def test_repeated_strings_match_a_count_of_all_windows(docs):
             len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_a_segment_in_two_pieces_does_not_match_itself():
+    a, b, c = (" ".join(prose(seed, 100))[:300].encode() for seed in (21, 22, 23))
+    columns = {"piece": [1, 1, 2, 2, 3], "segment": [10, 11, 10, 12, 13], "lead": [0] * 5, "bytes": [a, b, a, c, c]}
+    found = [row for batch in _shared(iter([pa.RecordBatch.from_pydict(columns)])) for row in batch.to_pylist()]
+    assert not found
+
+
 def test_suffix_order_is_lexicographic():
     rng = random.Random(4)
     for _ in range(300):
