@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,24 @@ from panelkit.llm.storage import stored
 SIGNATURE, NEEDED = 16, 4
 
 
-def with_shingles(df: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``shingles``: hashes of all runs of five lower-cased words, or of all words where there are fewer."""
+def _with_words(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key, F.filter(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+"), lambda w: w != "").alias("words"))
+
+
+def with_shingles(df: DataFrame, key: str, short: Sequence[int] = ()) -> DataFrame:
+    """``key`` and ``shingles``: hashes of all runs of five lower-cased words, or of all words where there are fewer.
+
+    Runs of the lengths in ``short``, each below five, are added.
+    """
     # The words are a column of their own: inlined below, they would be split again for every run.
-    words = df.select(key, F.filter(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+"), lambda w: w != "").alias("words"))
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1))),
-                       lambda i: F.xxhash64(F.slice("words", i, 5)))
+    words = _with_words(df, key)
+
+    def runs_of(n: int):
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (n - 1), F.lit(1))),
+                           lambda i: F.xxhash64(F.slice("words", i, n)))
+
+    # A text with fewer words than a run has is one run, whatever the length asked for.
+    runs = F.concat(*map(runs_of, short), runs_of(5)) if short else runs_of(5)
     return words.where("size(words) > 0").select(key, F.array_distinct(runs).alias("shingles"))
 
 
@@ -25,7 +39,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
     """Pairs ``(doc_id, item_id, containment)`` where a document holds an item's shingles.
 
     A pair is returned when at least the given share of the item's distinct five-word
-    shingles occurs in the document, wherever they stand. Reads ``doc_id`` and ``text``
+    shingles occurs in the document, wherever they stand. An item of fewer than five words
+    is one shingle, found wherever its words follow one another. Reads ``doc_id`` and ``text``
     of ``docs``, ``item_id`` and ``text`` of ``benchmark``. Null, empty and wordless
     texts match nothing; repeated rows give a pair once.
 
@@ -35,6 +50,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
     smaller item is its own signature. Full shingle sets confirm every candidate.
     """
     items = stored(with_shingles(benchmark, "item_id").withColumnRenamed("shingles", "item_shingles").distinct(), "items")
+    # At most four numbers: the lengths of items too short for a run of five words.
+    short = sorted(r.n for r in _with_words(benchmark, "item_id").select(F.size("words").alias("n"))
+                   .where("n between 1 and 4").distinct().collect())
     single = items.select("item_id", F.size("item_shingles").alias("n"), F.explode("item_shingles").alias("shingle"))
     small = single.where(F.col("n") <= SIGNATURE).select(
         "item_id", "shingle", F.lit(1).alias("hits"), F.ceil(F.col("n") * F.lit(containment)).alias("needed"))
@@ -45,12 +63,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, containment: float =
     index = stored(small.unionByName(large).coalesce(1), "item_signatures")
 
     # The outer form, since Spark would push the inner form's emptiness test below the word list.
-    found = (with_shingles(docs, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    found = (with_shingles(docs, "doc_id", short).select("doc_id", F.explode_outer("shingles").alias("shingle"))
              .join(index, "shingle").groupBy("doc_id", "item_id")
              .agg(F.sum("hits").alias("hits"), F.max("needed").alias("needed")).where("hits >= needed"))
     candidates = stored(found.select("doc_id", "item_id"), "leak_candidates")
     suspects = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    held = with_shingles(suspects, "doc_id").join(candidates, "doc_id")
+    held = with_shingles(suspects, "doc_id", short).join(candidates, "doc_id")
     share = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
     return (held.join(items, "item_id").select("doc_id", "item_id", share.alias("containment"))
             .where(F.col("containment") >= containment)

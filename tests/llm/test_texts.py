@@ -123,3 +123,11 @@ def test_texts_in_languages_never_learned_are_dropped(spark):
     assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {*range(60), 104}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in known_language(spark, unlabelled, "").collect()} == {*range(60), 100, 101, 104}
+
+
+def test_items_below_five_words_are_found_in_longer_documents(spark):
+    texts = ["we met at the Old  harbour gate again", "old harbour", "the harbour old gate is shut today", "gate", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "old harbour gate"), (2, "Gate"), (3, "")], "item_id long, text string")
+    found = benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, 1, 1.0), (0, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0)]
