@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import (contamination, language_id, licenses, main_text, mixing, near_duplicates, near_vectors,
-                          repeated_text, sharding, token_files)
+                          phrases, repeated_text, sharding, token_counts as counting, token_files)
 from panelkit.session import fresh_path
 from panelkit.sources.tables import read_table
 
@@ -28,12 +28,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.license_matches(read_table(spark, data_dir, "documents"))
 
 
+def _vocabulary(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_shards(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode the documents into searchable token shards and describe them as read back.
 
     ``tokenizer`` is a byte-level vocabulary file, by default the one in ``$TOKENIZER_DIR``.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = _vocabulary(tokenizer)
     path = fresh_path(spark, "corpus", "token_shards")
     token_files.write_token_shards(read_table(spark, data_dir, "documents"), path, tokenizer)
     return token_files.read_token_counts(spark, path)
@@ -70,3 +74,16 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of each item they contain."""
     return contamination.benchmark_leaks(read_table(spark, data_dir, "documents"),
                                          read_table(spark, data_dir, "benchmark"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Exact token counts of the documents, and how much of each fits 1,024 tokens.
+
+    ``tokenizer`` is a byte-level vocabulary file, by default the one in ``$TOKENIZER_DIR``.
+    """
+    return counting.count_tokens(read_table(spark, data_dir, "documents"), _vocabulary(tokenizer), limit=1024)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most beyond chance."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))

@@ -23,16 +23,16 @@ REMEMBERED = 1_200_000
 SHARD_SCHEMA = "part int, seq int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
 #: Unicode white space. Python's own class also holds four control characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where byte-level vocabularies cut text before they merge bytes: English endings, letters and
 #: digits, other characters, and white space but for a blank that belongs to the next word.
-_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w{_SPACE}]|_)+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w{WHITE_SPACE}]|_)+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 
 
 class Encoder:
     """Token ids of texts, each distinct word encoded once.
 
-    A byte-level vocabulary merges no bytes across the cuts of ``_WORDS``, so the words' ids
+    A byte-level vocabulary merges no bytes across the cuts of ``WORDS``, so the words' ids
     are put together. A text that spells out one of the added tokens is encoded as a whole.
     """
 
@@ -47,7 +47,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         texts = [text or "" for text in texts]
-        cut = [[] if any(t in text for t in self.added) else _WORDS.findall(text) for text in texts]
+        cut = [[] if any(t in text for t in self.added) else WORDS.findall(text) for text in texts]
         new = list(set().union(*cut).difference(self.known))
         self.known.update(zip(new, self._ids(new)))
         return [b"".join(map(self.known.__getitem__, words)) if words else self._ids([text])[0]
