@@ -119,7 +119,8 @@ class PhraseAutomaton:
             own = pa.array(part[40:at].split(b" "), pa.binary())
             shape = np.frombuffer(part, np.uint8, n, at)
             labels = np.frombuffer(part, "<u2" if small else "<u4", n_labels, at + n)
-            weights.append(np.frombuffer(part, "<u1" if light else "<u8", n, at + n + labels.nbytes).astype(np.int64))
+            width, labels = labels.nbytes, labels.astype(np.uint32)
+            weights.append(np.frombuffer(part, "<u1" if light else "<u8", n, at + n + width).astype(np.int64))
             shared, length = shape >> 4, shape & 15
             start = np.cumsum(length - shared, dtype=np.int64) - length  # where the label of depth 0 would be
             table = np.zeros((n, LONGEST), dtype=np.uint32)

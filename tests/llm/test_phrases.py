@@ -81,6 +81,16 @@ def test_automata_survive_being_cut_and_united():
     assert (again.weights == doubled).all() and (again.shared == whole.shared).all()
 
 
+def test_many_words_need_wider_places():
+    words = pa.array([str(i).encode() for i in range(50_000)], pa.binary())
+    runs = np.zeros((50_000, 5), np.uint32)
+    runs[:, 0] = np.arange(1, 50_001)
+    part = PhraseAutomaton(words, runs, np.ones(50_000, np.int64)).to_bytes(0, 50_000)
+    other = PhraseAutomaton(pa.array([b"x%d" % i for i in range(50_000)], pa.binary()), runs, np.ones(50_000, np.int64))
+    both = PhraseAutomaton.union([part, other.to_bytes(0, 50_000), part])
+    assert len(both.words) == 100_000 and both.weights.sum() == 150_000 and both.run(0) == (b"0",)
+
+
 def test_long_texts_are_cut_between_pieces():
     raw = np.frombuffer(b"one two three. " * 1_000_000, np.uint8)
     blocks = list(phrases._blocks(phrases._KIND[raw], np.array([0, len(raw)])))
