@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions import numeric
 from panelkit.functions.bins import PRESETS, label_code
-from panelkit.operators import clean, geo, joins, ordering, reshape, stats
+from panelkit.operators import clean, geo, joins, ordering, regression, reshape, stats
 from panelkit.plans.census import FACT_MEASURES, build_dollar_facts, county_indicators
 from panelkit.plans.census_jobs import dollar_fact_frames
 from panelkit.plans.weather_jobs import PANEL_SCHEMA
@@ -239,6 +239,17 @@ def model_residuals(spark: SparkSession, data_dir: str, changes: DataFrame | Non
     return stats.model_residuals(changes, ["Commodity"], ["FIPS"], TARGET, predictors)
 
 
+def best_predictor_sets(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
+    """For each commodity and number of predictors, the set that explains value change best, with its model."""
+    return regression.best_subsets(changes_frame(spark, data_dir, changes), ["Commodity"], TARGET, PREDICTORS)
+
+
+def pooled_effects(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
+    """Which indicators go along with value changes over all commodities, counties counting once as evidence."""
+    changes = materialize(changes_frame(spark, data_dir)) if changes is None else changes
+    return regression.pooled_effects(changes, "Commodity", "FIPS", TARGET, PREDICTORS).withColumnRenamed("clusters", "counties")
+
+
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commodity's coefficients saved as the model table ``value_change_model``.
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import pct_change, ratio
 from panelkit.functions.text import digits_to_int, parse_data_item, parse_number
+from panelkit.operators.balancing import balanced_estimates
+from panelkit.operators.joins import name_key
+from panelkit.operators.names import closest_names
 from panelkit.plans.census import fips_code
 from panelkit.session import materialize
 from panelkit.sources.tables import Tables
@@ -115,17 +118,77 @@ def withheld_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(left >= 0, left / F.col("withheld")).alias("estimate"))
 
 
+def product_sales(census: DataFrame) -> DataFrame:
+    """Dollar sales per census year, county and product; totals over products are left out.
+
+    A product's items overlap, so its largest one counts.
+    """
+    return (county_numbers(census)
+            .where((F.col("Domain") == "TOTAL") & F.col("Data_Item").endswith(" - " + SALES)
+                   & (F.col("value") > 0) & (F.col("Commodity") != "") & ~F.col("Commodity").isin(*GRAND_TOTALS))
+            .groupBy("Year", "FIPS", "Commodity").agg(F.max("value").alias("value")))
+
+
+def shift_share(spark: SparkSession, data_dir: str, base: int = 2012, current: int = 2017) -> DataFrame:
+    """Each county's change in sales of a product, split into three parts.
+
+    They are what the state's growth over all products would give, what the product's growth in
+    the state adds to that, and the rest, which is the county's own.
+    """
+    def in_year(year: int) -> Column:
+        return F.max(F.when(F.col("Year") == year, F.col("value")))
+
+    sales = (product_sales(Tables(spark, data_dir).ag_census).groupBy("FIPS", "Commodity")
+             .agg(in_year(base).alias("base_sales"), in_year(current).alias("current_sales"))
+             .where(F.col("base_sales").isNotNull() & F.col("current_sales").isNotNull())
+             .withColumn("state", F.floor(F.col("FIPS") / 1000)))
+
+    def growth(name: str) -> Column:
+        return (F.sum("current_sales") / F.sum("base_sales")).alias(name)
+
+    product = sales.groupBy("state", "Commodity").agg(growth("product"), F.sum("base_sales").alias("b"), F.sum("current_sales").alias("c"))
+    state = product.groupBy("state").agg((F.sum("c") / F.sum("b")).alias("whole"))
+    old = F.col("base_sales")
+    return sales.join(product.drop("b", "c"), ["state", "Commodity"]).join(state, "state").select(
+        "FIPS", "Commodity", old, "current_sales", (old * (F.col("whole") - 1)).alias("state_effect"),
+        (old * (F.col("product") - F.col("whole"))).alias("commodity_effect"),
+        (F.col("current_sales") - old * F.col("product")).alias("local_effect"))
+
+
+def withheld_sales(sales: DataFrame, county_totals: DataFrame, product_totals: DataFrame) -> DataFrame:
+    """Estimates of all withheld sales of a state together, so that county and product totals are met.
+
+    ``sales`` has ``Year, FIPS, Commodity, value``, null where withheld. The totals have ``total`` per ``Year, FIPS``
+    and per ``Year, state, Commodity``, withheld sales included. Returns ``Year, FIPS, Commodity, estimate``.
+    """
+    state = F.floor(F.col("FIPS") / 1000).alias("state")
+    found = balanced_estimates(sales.select("*", state), ["Year", "state"], "FIPS", "Commodity", "value",
+                               county_totals.select("*", state), product_totals)
+    return found.select("Year", "FIPS", "Commodity", "estimate")
+
+
+def lost_county_names(census: DataFrame, geography: DataFrame) -> DataFrame:
+    """For every census county name that the geography lacks, the county it most likely means.
+
+    Names are compared without surrounding blanks or case. Combined counties, which have
+    no code, are left out. ``census_rows`` counts the rows that a name would lose.
+    """
+    named = census.where((F.col("Geo_Level") == "COUNTY") & F.col("County").isNotNull() & F.col("County_ANSI").isNotNull())
+    names = named.groupBy(name_key("State").alias("State"), name_key("County").alias("County")).agg(
+        F.count(F.lit(1)).alias("census_rows"))
+    known = geography.select(name_key("STATE_NAME").alias("State"), name_key("COUNTY_NAME").alias("County"), "FIPS")
+    lost = materialize(names.join(known, ["State", "County"], "left_anti"))
+    return lost.join(closest_names(lost, known, "State", "County", "FIPS"), ["State", "County"]).select(
+        "State", "County", "census_rows", "FIPS", "distance", "candidates")
+
+
 def farm_types(spark: SparkSession, data_dir: str, year: int = 2017, types: int = 5, seed: int = 1) -> DataFrame:
     """Counties grouped by the mix of products they sell, with their main product.
 
     A mix is a vector of shares, one place per commodity of the census; k-means groups the
     mixes. ``distance`` is measured to the mean mix of the county's own group.
     """
-    sales = (county_numbers(Tables(spark, data_dir).ag_census)
-             .where((F.col("Year") == year) & (F.col("Domain") == "TOTAL") & F.col("Data_Item").endswith(" - " + SALES)
-                    & (F.col("value") > 0) & (F.col("Commodity") != "") & ~F.col("Commodity").isin(*GRAND_TOTALS))
-             .groupBy("FIPS", "Commodity").agg(F.max("value").alias("value")))
-    sales = materialize(sales)
+    sales = materialize(product_sales(Tables(spark, data_dir).ag_census).where(F.col("Year") == year).drop("Year"))
     # One name per product of the census, a list that more counties do not lengthen.
     names = [r.Commodity for r in sales.select("Commodity").distinct().orderBy("Commodity").collect()]
     whole = F.aggregate(F.map_values("sold"), F.lit(0.0), lambda total, v: total + v)

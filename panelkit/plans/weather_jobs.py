@@ -178,6 +178,54 @@ def weather_refetch_plan(spark: SparkSession, data_dir: str, limit: int = 1000)
     return ws.refetch_plan(responses(spark, data_dir), t.county_geo, limit=limit)
 
 
+def station_years(observations: DataFrame) -> DataFrame:
+    """One mean value per county, station, study measure and year."""
+    return (observations.where(F.col("datatype").isin(*WEATHER_MEASURES) & F.col("year").isNotNull()
+                               & F.col("station").isNotNull() & F.col("value").isNotNull())
+            .groupBy("FIPS", "station", "datatype", "year").agg(F.avg("value").alias("value")))
+
+
+def station_breaks(spark: SparkSession, data_dir: str, min_years: int = 5) -> DataFrame:
+    """The year in which each station's readings shifted most against the other stations of its county."""
+    return series_breaks(station_years(latest_observations(spark, data_dir)), min_years)
+
+
+def series_breaks(yearly: DataFrame, min_years: int = 5) -> DataFrame:
+    """Search each station's series for the split that separates it best, relative to its neighbours.
+
+    ``yearly`` has ``FIPS, station, datatype, year, value``. A station's departures from its own mean are
+    compared with the mean departure of the county's other stations in the year, so weather that all
+    of them saw cancels out. ``score`` is the normal homogeneity statistic. ``break_year`` is the first year after the
+    split and ``shift`` the jump in the measure's unit. Windows hold one station's years.
+    """
+    station = Window.partitionBy("FIPS", "datatype", "station")
+    around = Window.partitionBy("FIPS", "datatype", "year")
+    count = F.count(F.lit(1)).over(around)
+    off = yearly.withColumn("_off", F.col("value") - F.avg("value").over(station))
+    against = (off.withColumn("_n", count).where("_n > 1")
+               .withColumn("d", F.col("_off") - (F.sum("_off").over(around) - F.col("_off")) / (F.col("_n") - 1))
+               .withColumn("years", F.count(F.lit(1)).over(station)).where(F.col("years") >= min_years)
+               .withColumns({"_mean": F.avg("d").over(station), "_spread": F.stddev_samp("d").over(station)}))
+    so_far = station.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    k, n = F.count(F.lit(1)).over(so_far), F.col("years")
+    split = against.withColumns({"_k": k, "_sum": F.sum("d").over(so_far), "_all": F.sum("d").over(station),
+                                 "_next": F.lead("year").over(station.orderBy("year"))})
+    before, after = F.col("_sum") / F.col("_k"), (F.col("_all") - F.col("_sum")) / (n - F.col("_k"))
+
+    def squared(mean: Column) -> Column:
+        z = (mean - F.col("_mean")) / F.col("_spread")
+        return z * z
+
+    scored = split.withColumn("_t", F.when((F.col("_k") < n) & (F.col("_spread") >= 1e-9),
+                                           F.col("_k") * squared(before) + (n - F.col("_k")) * squared(after)))
+    scored = scored.withColumn("_top", F.max("_t").over(station))
+    best = F.when(F.col("_t") >= F.col("_top") - 1e-9, F.struct(F.col("_next").alias("year"), (after - before).alias("shift")))
+    return scored.groupBy("FIPS", "datatype", "station").agg(
+        F.max("years").alias("years"), F.max("_top").alias("score"), F.min(best).alias("_best")).select(
+        "FIPS", "datatype", "station", "years", F.col("_best.year").cast("int").alias("break_year"), "score",
+        F.col("_best.shift").alias("shift"))
+
+
 def weather_anomalies(spark: SparkSession, data_dir: str, min_years: int = 5) -> DataFrame:
     """How far each county's year departs from the normals of its own stations, and how unusual that is.
 
@@ -185,10 +233,7 @@ def weather_anomalies(spark: SparkSession, data_dir: str, min_years: int = 5) ->
     the county. Stations with fewer than ``min_years`` years of a measure are left out. The
     observations arrive grouped by county, so none of these steps shuffles them again.
     """
-    yearly = (latest_observations(spark, data_dir)
-              .where(F.col("datatype").isin(*WEATHER_MEASURES) & F.col("year").isNotNull()
-                     & F.col("station").isNotNull() & F.col("value").isNotNull())
-              .groupBy("FIPS", "station", "datatype", "year").agg(F.avg("value").alias("value")))
+    yearly = station_years(latest_observations(spark, data_dir))
     station = Window.partitionBy("FIPS", "station", "datatype")
     county = Window.partitionBy("FIPS", "datatype")
     departures = (yearly.select("FIPS", "datatype", "year", (F.col("value") - F.avg("value").over(station)).alias("_off"),
