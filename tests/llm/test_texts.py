@@ -57,10 +57,11 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_repeated_strings_match_a_count_of_all_windows(docs):
+@pytest.mark.parametrize("together", [1500, 1, 2])
+def test_repeated_strings_match_a_count_of_all_windows(docs, together):
     texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     counts = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
-    for row in remove_repeated_text(docs).collect():
+    for row in remove_repeated_text(docs, together).collect():
         text = texts[row.doc_id]
         gone = [False] * (len(text) + 1)
         for i in range(len(text) - 199):
