@@ -74,28 +74,35 @@ def compact_currency(c: ColumnOrName) -> Column:
 _PART = 2.0 ** 40
 
 
-def _exact_sums(x: Column) -> tuple[Column, Column]:
-    """Decimal sums of the multiples of ``_PART`` in ``x`` and of the rests."""
+def _exact_sums(x: Column) -> tuple[Column, Column, Column]:
+    """Decimal sums of the multiples of ``_PART`` in ``x`` and of the rests, and the sum of values beyond decimals."""
     whole = F.rint(x / _PART)
-    return (F.try_sum(whole.try_cast("decimal(38,0)")), F.sum((x - whole * _PART).try_cast("decimal(38,18)")))
+    part = whole.try_cast("decimal(28,0)")  # ten digits are left for the sum
+    rest = F.when(part.isNotNull(), x - whole * _PART)
+    return (F.sum(part), F.sum(rest.try_cast("decimal(38,18)")),
+            F.coalesce(F.sum(F.when(part.isNull(), x)), F.lit(0.0)))
 
 
 def money_sum(c: ColumnOrName) -> Column:
     """Sum of money values in exact decimals, so totals do not depend on row order.
 
     Every value is split into a multiple of 2**40 and a rest with up to 18 decimals, so
-    amounts up to about 1e49 keep all digits of a double. A larger one gives a null total.
+    amounts up to about 1e40 keep all digits of a double. Larger ones are added as doubles.
     """
-    large, rest = _exact_sums(_col(c))
-    return large.cast("double") * _PART + rest.cast("double")
+    x = _col(c)
+    large, rest, huge = _exact_sums(x)
+    zero = F.lit(0.0)
+    return F.when(F.count(x) > 0, F.coalesce(large.cast("double"), zero) * _PART + F.coalesce(rest.cast("double"), zero) + huge)
 
 
 def exact_mean(c: ColumnOrName) -> Column:
     """Mean of finite doubles from the exact sums of :func:`money_sum`, so it never depends on row order."""
     x = _col(c)
     n = F.count(x)
-    large, rest = _exact_sums(x)
-    return F.when(n > 0, (rest / n).cast("double") + large.cast("double") / n * _PART)
+    large, rest, huge = _exact_sums(x)
+    zero = F.lit(0.0)
+    return F.when(n > 0, F.coalesce((rest / n).cast("double"), zero) + F.coalesce(large.cast("double"), zero) / n * _PART
+                  + huge / n)
 
 
 def money_mean(c: ColumnOrName) -> Column:

@@ -108,13 +108,13 @@ def recode_units(c: ColumnOrName) -> Column:
 def digits_to_int(c: ColumnOrName) -> Column:
     """Trimmed all-digit text to an integer (leading zeros allowed), else null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def extract_year(c: ColumnOrName) -> Column:
     """Year of ISO date text: the text before the first ``-`` when it is all digits."""
     head = F.substring_index(_col(c), "-", 1)
-    return F.when(head.rlike("^[0-9]+$"), head.try_cast("int"))
+    return F.when(head.rlike(r"^[0-9]+\z"), head.try_cast("int"))
 
 
 def normalize_name(name: str) -> str:

@@ -39,7 +39,7 @@ def row_positions(df: DataFrame, order_by: Sequence[Column | str],
     """Add 1-based positions in ``order_by`` order, restarting per ``partition_by`` group.
 
     ``order_by`` must be a total order within each group. Work is spread over
-    all partitions however large one group is.
+    all partitions however large one group is. Without ``partition_by`` the result is sorted by position.
     """
     parts = list(partition_by)
     order = [F.col(p).asc_nulls_first() for p in parts] + [_sort_column(c) for c in order_by]
@@ -48,13 +48,13 @@ def row_positions(df: DataFrame, order_by: Sequence[Column | str],
     ordered = ordered.withColumn("_local", F.monotonically_increasing_id()
                                  - F.shiftleft(F.col("_pid").cast("long"), 33))
     key = ["_pid"] + parts
-    counts = ordered.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ordered.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*parts).orderBy("_pid") if parts else Window.orderBy("_pid")
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    starts = ordered.groupBy(*key).agg(F.min("_local").alias("_first"))
-    offsets = _join_offsets(offsets, starts, key)
-    out = _join_offsets(ordered, offsets.select(*key, "_offset", "_first"), key)
+    offsets = offsets.select(*key, "_offset", "_first")
+    # Without groups there is one offset for each partition, so a broadcast stays small and the rows keep their order.
+    out = _join_offsets(ordered, offsets if parts else F.broadcast(offsets), key)
     out = out.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first") + 1)
     return out.drop("_pid", "_local", "_offset", "_first")
 

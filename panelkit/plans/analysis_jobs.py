@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -341,8 +342,9 @@ def commodity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "effects": stats.ols_effects(moments, ["Commodity"]),
         "prediction_grid": stats.prediction_grid(moments, ["Commodity"], steps=11),
     }
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    # Each output is small work for a cluster, so several are written at a time.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(f"{root}/{item[0]}"), outputs.items()))
     counties = changes.groupBy("Commodity").agg(F.count(F.lit(1)).alias("counties"))
     anova = spark.read.parquet(f"{root}/anova").select("Commodity", "n", "r_square")
     chosen = moments.select("Commodity", "predictor1", "predictor2")

@@ -160,12 +160,19 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean census rows written one folder per unit label; row counts read back."""
+    """Clean census rows written one folder per unit label; row counts read back.
+
+    The largest unit is also read on its own, which scans its folder only, and must have as many rows.
+    """
     clean_rows, _ = census.ingest_census(Tables(spark, data_dir).ag_census)
     path = _store(spark, data_dir, "census_by_unit")
     io.split_by_value(clean_rows, "Unit_Label", path)
     back = io.read_split(spark, path, clean_rows.schema, "Unit_Label")
-    return back.groupBy("Unit_Label").agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(back.groupBy("Unit_Label").agg(F.count(F.lit(1)).alias("rows")))
+    largest = counts.orderBy(F.desc("rows"), "Unit_Label").first()
+    if largest and io.read_split(spark, path, clean_rows.schema, "Unit_Label", largest.Unit_Label).count() != largest.rows:
+        raise RuntimeError(f"the folder of {largest.Unit_Label!r} does not hold its {largest.rows} rows")
+    return counts
 
 
 # Indicators ------------------------------------------------------------------
@@ -356,7 +363,7 @@ def sort_by(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col("Year").desc_nulls_last(), F.col("FIPS").asc_nulls_first(),
              F.col("Commodity").asc_nulls_first()]
     numbered = row_positions(keys, order, name="position")
-    return numbered.select("position", "Year", "FIPS", "Commodity").orderBy("position")
+    return numbered.select("position", "Year", "FIPS", "Commodity")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

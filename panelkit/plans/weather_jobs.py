@@ -136,10 +136,12 @@ def approx_weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the panel as a headered CSV folder (a new one per run) and read it back."""
-    path = fresh_path(spark, "weather", source_tag(data_dir), "panel_csv")
-    io.write_csv(weather_panel_frame(spark, data_dir), path)
-    return io.read_csv(spark, path, PANEL_SCHEMA)
+    """Write the panel as a headered CSV folder and read it back by name.
+
+    The table ``weather_panel_csv`` then names the new folder instead of the one of the run before.
+    """
+    return io.save_table(weather_panel_frame(spark, data_dir), "weather_panel_csv",
+                         fresh_path(spark, "weather", source_tag(data_dir), "panel_csv"), source="csv")
 
 
 def weather_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

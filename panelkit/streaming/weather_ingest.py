@@ -7,11 +7,12 @@ Responses are read as a file stream in arrival order. Each micro-batch
    by the batch id;
 2. reduces its usable fetches to one candidate per region (the greatest
    ``requested_at``, a partial aggregate);
-3. merges the candidates into the previous state: a region's rows are
-   replaced only when the candidate was *requested* later than the fetch held,
-   so a late-arriving older response never overwrites a newer one;
-4. writes the new state as a new version folder named by the batch id and a
-   unique attempt suffix.
+3. merges the candidates into the state: a region's rows are replaced only when the
+   candidate was *requested* later than the fetch held, so a late-arriving older
+   response never overwrites a newer one;
+4. writes the buckets that its regions fall into to a new version folder, named by the
+   batch id and a unique attempt suffix, and last an index that says which version
+   holds each bucket. Buckets without new responses stay where they are.
 
 Every write of batch ``b`` depends only on the batch's rows and the last
 version committed before ``b``. A batch replayed after a failure writes a new
@@ -48,13 +49,15 @@ class WeatherIngest:
     """A restartable stream keeping each region's latest usable weather fetch.
 
     ``root`` is a folder on shared storage; it holds the stream checkpoint, the
-    versioned state and the quarantine. Reusing the same ``root`` resumes.
+    versioned state and the quarantine. Reusing the same ``root`` resumes. ``buckets`` is the
+    number of parts that regions are dealt to; it must stay the same for one ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "FIPS"):
+    def __init__(self, spark: SparkSession, root: str, key: str = "FIPS", buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
+        self.buckets = buckets
 
     # Layout -----------------------------------------------------------------
     @property
@@ -86,27 +89,28 @@ class WeatherIngest:
         return out
 
     def committed_versions(self) -> list[int]:
-        """Batch ids whose state is completely written (observations committed)."""
-        return sorted(self._committed(posixpath.join(self.root, "state"), "observations"))
+        """Batch ids whose state is completely written (index committed)."""
+        return sorted(self._committed(posixpath.join(self.root, "state"), "index"))
 
     # State ------------------------------------------------------------------
-    def _empty_latest(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            [], f"{self.key} bigint, requested_at timestamp, fetched_at timestamp")
-
-    def _empty_observations(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            [], f"{self.key} bigint, requested_at timestamp, fetched_at timestamp, year int, "
-                "datatype string, station string, value double")
-
-    def _state_before(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        versions = self._committed(posixpath.join(self.root, "state"), "observations")
-        earlier = [v for v in versions if v < batch_id]
+    def _schema(self, part: str) -> str:
+        held = f"{self.key} bigint, requested_at timestamp, fetched_at timestamp"
+        return held if part == "latest" else held + ", year int, datatype string, station string, value double"
+
+    def bucket_folders(self, before: int | None = None) -> dict[int, str]:
+        """The version folder that holds each bucket, as of the last batch committed (before ``before``)."""
+        versions = self._committed(posixpath.join(self.root, "state"), "index")
+        earlier = [v for v in versions if before is None or v < before]
         if not earlier:
-            return self._empty_latest(), self._empty_observations()
-        path = versions[max(earlier)]
-        return (self.spark.read.parquet(posixpath.join(path, "latest")),
-                self.spark.read.parquet(posixpath.join(path, "observations")))
+            return {}
+        index = self.spark.read.schema("bucket int, folder string").parquet(posixpath.join(versions[max(earlier)], "index"))
+        return {row.bucket: posixpath.join(self.root, "state", row.folder) for row in index.collect()}
+
+    def _state(self, folders: dict[int, str], part: str) -> DataFrame:
+        """``latest`` or ``observations`` of the given buckets."""
+        paths = [posixpath.join(folder, part, f"bucket={bucket}") for bucket, folder in sorted(folders.items())]
+        reader = self.spark.read.schema(self._schema(part))
+        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self._schema(part))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the state (idempotent for a given batch id)."""
@@ -124,7 +128,11 @@ class WeatherIngest:
                       .agg(F.max_by(F.struct("requested_at", "fetched_at", "payload"),
                                     F.col("requested_at")).alias("_c"))
                       .select(key, "_c.*"))
-        prev_latest, prev_obs = self._state_before(batch_id)
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket")
+        touched = {row.bucket for row in candidates.select(bucket).distinct().collect()}
+        held = self.bucket_folders(batch_id)
+        before = {b: folder for b, folder in held.items() if b in touched}
+        prev_latest, prev_obs = self._state(before, "latest"), self._state(before, "observations")
         newer = (candidates.join(prev_latest.select(key, F.col("requested_at").alias("_held")), key, "left")
                  .where(F.col("_held").isNull() | (F.col("requested_at") > F.col("_held")))
                  .drop("_held"))
@@ -136,9 +144,14 @@ class WeatherIngest:
         observations = (prev_obs.join(newer.select(key), key, "left_anti")
                         .unionByName(fresh.select(key, "requested_at", "fetched_at", "year",
                                                   "datatype", "station", "value")))
-        target = posixpath.join(self.root, "state", self._attempt(batch_id))
-        latest.write.mode("errorifexists").parquet(posixpath.join(target, "latest"))
-        observations.write.mode("errorifexists").parquet(posixpath.join(target, "observations"))
+        attempt = self._attempt(batch_id)
+        target = posixpath.join(self.root, "state", attempt)
+        for part, rows in (("latest", latest), ("observations", observations)):
+            (rows.select("*", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+             .parquet(posixpath.join(target, part)))
+        folders = {b: posixpath.basename(folder) for b, folder in held.items()} | dict.fromkeys(touched, attempt)
+        index = self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+        index.coalesce(1).write.mode("errorifexists").parquet(posixpath.join(target, "index"))
         tagged.unpersist()
 
     # Running ----------------------------------------------------------------
@@ -169,11 +182,7 @@ class WeatherIngest:
 
     def observations(self) -> DataFrame:
         """Flattened records of each region's latest usable fetch, as of the last committed batch."""
-        versions = self._committed(posixpath.join(self.root, "state"), "observations")
-        if not versions:
-            return self._empty_observations().select(*OBSERVATION_COLUMNS)
-        obs = self.spark.read.parquet(posixpath.join(versions[max(versions)], "observations"))
-        return obs.select(*OBSERVATION_COLUMNS)
+        return self._state(self.bucket_folders(), "observations").select(*OBSERVATION_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """All unusable fetches seen so far, with their reasons (one attempt per batch)."""

@@ -125,6 +125,19 @@ def test_exact_mean_does_not_depend_on_order(spark):
         numeric.exact_mean("x").alias("m")).first().m is None
 
 
+def test_very_large_values_stay_in_sums_and_means(spark):
+    df = spark.createDataFrame([(5.0,), (1e60,), (None,)], "x double")
+    assert tuple(df.agg(numeric.money_sum("x"), numeric.exact_mean("x")).first()) == (1e60, 5e59)
+    many = spark.createDataFrame([(9e39,)] * 50 + [(1.0,)], "x double")
+    assert abs(many.agg(numeric.money_sum("x").alias("s")).first().s / 4.5e41 - 1) < 1e-12
+    assert df.where("x is null").agg(numeric.money_sum("x").alias("s")).first().s is None
+
+
+def test_a_line_end_is_no_digit(spark):
+    df = one_column(spark, ["12\n", "12"]).select(text.digits_to_int("x").alias("a"), text.extract_year("x").alias("b"))
+    assert {tuple(r) for r in df.collect()} == {(None, None), (12, 12)}
+
+
 def test_money_sum_keeps_all_digits_and_survives_long_numbers(spark):
     rows = [(0.1234567890123,), (1e-9,), (None,), (-0.1234567890123,)]
     assert spark.createDataFrame(rows, "x double").agg(numeric.money_sum("x").alias("s")).first().s == 1e-9

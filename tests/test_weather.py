@@ -102,6 +102,14 @@ def test_stream_survives_restart_and_late_rows(spark):
     expected = ws.latest_observations(responses(spark, rows)).select(*final.columns)
     assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
     assert ingest.quarantine().count() == 6
+    # A further fetch of region 1 rewrites its bucket only.
+    before = ingest.bucket_folders()
+    late = (rows[1][0], rows[1][1] + dt.timedelta(days=9), *rows[1][2:])
+    responses(spark, [late]).coalesce(1).write.mode("append").parquet(inbox)
+    again = ingest.run_available(inbox)
+    after = ingest.bucket_folders()
+    assert len(before) > 1 and sum(before[b] != after[b] for b in after) == 1
+    assert again.count() == final.count()
 
 
 def test_refetch_plan_counts_what_overlapping_pages_leave(spark):
