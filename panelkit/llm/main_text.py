@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +22,13 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*+>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)/?>|</?[a-zA-Z][^<>]*+>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTES = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+#: Lines about rights, and headings of lists whose links are part of the text.
+_RIGHTS = re.compile(r"\W*(?:©|copyright\b|\(c\)\s*\d{4})|.*(?:all rights reserved|alle rechte vorbehalten|tous droits réservés"
+                     r"|todos los derechos reservados)", re.I | re.S)
+_SOURCES = re.compile(r"\W*(?:references|sources|bibliography|further reading|works cited|literature|quellen|literatur|"
+                      r"einzelnachweise|références|sources et références|bibliographie|referencias|fuentes|bibliografía)\W*", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 #: Elements that stay inside the text around them.
@@ -44,36 +49,52 @@ _LABELS = {word: 8 for word in (
 #: Elements whose articles are teasers for other pages.
 _APART = frozenset("nav footer aside menu dialog head".split())
 _COMMENTS = frozenset("comment comments comentarios kommentare disqus reply replies".split())
+#: Names that also head chapters of an article, where they hold prose instead of links.
+_DOUBTFUL = frozenset("related social search recommended promotion alert banner reply replies notice notices share sharing "
+                      "subscription menu skip".split())
 #: Words of a name after which it says what the element has, and others that make it a state, a topic or a frame.
 _HAVING, _STATES = frozenset("has have with without no".split()), frozenset("enabled disabled open closed".split())
 _TOPICS, _FRAMES = frozenset("category cat tag topic format".split()), frozenset("wrap wrapper container layout".split())
 _ADJACENT, _SAME_PARENT, _HEADER_IN_ARTICLE = 0.8, 0.8, -1
+#: Characters without links that make a doubtful name's element prose.
+_PROSE = 140
+
+
+def _hidden(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    for name, value in _ATTRIBUTES.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" and value != "false" or name == "aria-hidden" and value == "true" or name == "style" and _NOT_SHOWN.search(value):
+            return True
+    return False
 
 
 class _Block:
-    __slots__ = ("text", "linked", "against", "element", "parent")
+    __slots__ = ("text", "linked", "against", "element", "parent", "heading", "source")
 
-    def __init__(self, text: str, linked: int, element: int, parent: int):
+    def __init__(self, text: str, linked: int, element: int, parent: int, heading: bool = False):
         self.text, self.linked, self.against, self.element, self.parent = text, linked, 0.0, element, parent
+        self.heading, self.source = heading, False
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hidden", "label", "weak", "comments", "apart", "main", "size", "titled")
+    __slots__ = ("tag", "parent", "hidden", "label", "weak", "comments", "doubtful", "apart", "main", "size", "linked", "titled")
 
     def __init__(self, tag: str, parent: int, attributes: str, above: _Element | None):
         self.tag, self.parent = tag, parent
-        self.hidden = bool(attributes and _HIDDEN.search(attributes)) and tag not in ("html", "body")
-        self.label, self.weak, comments = _labels(attributes) if attributes and tag not in ("html", "body") else (0, 0, False)
+        named = attributes if tag not in ("html", "body") else ""
+        self.hidden = bool(named) and _hidden(named)
+        self.label, self.weak, comments, self.doubtful = _labels(named) if named else (0, 0, False, False)
         self.comments = comments or above is not None and above.comments
         self.apart = self.hidden or tag in _APART or above is not None and above.apart
         self.main = tag == "main" or above is not None and above.main
-        self.size, self.titled = 0, tag == "h1"
+        self.size, self.linked, self.titled = 0, 0, tag == "h1"
 
 
 @lru_cache(maxsize=4096)
-def _labels(attributes: str) -> tuple[float, float, bool]:
-    """What an element's names add to its cost, what they add as weak evidence, and whether they mean comments."""
-    good, bad, sure, comments = 0.0, 0.0, False, False
+def _labels(attributes: str) -> tuple[float, float, bool, bool]:
+    """What an element's names add to its cost, what they add as weak evidence, and whether they mean comments or are doubtful."""
+    good, bad, sure, comments, doubtful = 0.0, 0.0, False, False, True
     for value in _NAMES.findall(attributes):
         for name in value.strip("\"'").split():
             words = [w.lower() for w in _WORD.findall(name)]
@@ -85,11 +106,12 @@ def _labels(attributes: str) -> tuple[float, float, bool]:
                 good = min(good, *costs)
                 continue
             bad = max(bad, *costs)
+            doubtful = doubtful and all(w in _DOUBTFUL for w in words if _LABELS.get(w, 0) > 0)
             # Beside a name for content, these tell its topic or the page's layout.
             sure = sure or not (words[0] in _TOPICS or "sidebar" in words and len(words) > 1)
             comments = comments or words[0] in _COMMENTS or words[-1] in _COMMENTS
     weak = good + (bad > 0)
-    return bad if bad and (sure or not good) else weak, weak, comments
+    return bad if bad and (sure or not good) else weak, weak, comments, bad > 0 and doubtful
 
 
 def _levels(elements: list[_Element], articles: set[int], around: set[int]) -> list[float]:
@@ -104,7 +126,10 @@ def _levels(elements: list[_Element], articles: set[int], around: set[int]) -> l
         if i in articles:
             above = min(above, 0)
         own = _HEADER_IN_ARTICLE if element.tag == "header" and above < 0 else _ELEMENTS.get(element.tag, 0)
-        own += 8 * element.hidden + (element.weak if i in articles or i in around else element.label)
+        if element.tag == "form" and element.size * 2 > elements[0].size:
+            own = 0  # around the whole page
+        prose = element.doubtful and above < 0 and element.size - element.linked > max(_PROSE, element.size / 2)
+        own += 8 * element.hidden + (element.weak if i in articles or i in around or prose else element.label)
         # What sets boilerplate apart holds for everything inside, however good its surroundings.
         levels.append(max(above, 0) + own if own > 1 else above if above > 3 else above + own)
     return levels
@@ -114,8 +139,10 @@ def _judge(elements: list[_Element], blocks: list[_Block]) -> None:
     """Set what speaks against each block, by the elements it stands in."""
     for block in blocks:
         elements[block.element].size += len(block.text)
+        elements[block.element].linked += block.linked
     for element in reversed(elements[1:]):
         elements[element.parent].size += element.size
+        elements[element.parent].linked += element.linked
         elements[element.parent].titled |= element.titled
     levels = _levels(elements, set(), set())
     # Comments may be articles too, but have no main heading.
@@ -133,8 +160,12 @@ def _judge(elements: list[_Element], blocks: list[_Block]) -> None:
             while i := elements[i].parent:
                 around.add(i)
         levels = _levels(elements, articles, around)
+    listed = False
     for block in blocks:
         block.against = levels[block.element]
+        if block.heading:
+            listed = bool(_SOURCES.fullmatch(block.text))
+        block.source = listed and block.against < 0
 
 
 def text_blocks(page: str) -> list[_Block]:
@@ -149,7 +180,8 @@ def text_blocks(page: str) -> list[_Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(_Block(text, linked, stack[-1][1], stack[-2][1] if len(stack) > 1 else 0))
+            heading = stack[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6")
+            blocks.append(_Block(text, linked, stack[-1][1], stack[-2][1] if len(stack) > 1 else 0, heading))
         parts.clear()
         linked = 0
 
@@ -191,7 +223,9 @@ def text_blocks(page: str) -> list[_Block]:
 def _costs(block: _Block) -> float:
     """Cost of calling the block content minus that of calling it boilerplate."""
     n = len(block.text)
-    score = block.against + 6 * min(block.linked / n, 1) - 0.5
+    score = block.against + (0 if block.source else 6 * min(block.linked / n, 1)) - 0.5
+    if block.against > -3 and n < 300 and _RIGHTS.match(block.text):  # an article may speak of rights
+        score += 8
     if n > 80:
         score -= 1
     if block.text[-1] in ".!?:;…。\"'":
@@ -203,37 +237,50 @@ def minimum_cut(leaning: list[float], edges: list[tuple[int, int, float]]) -> li
     """Which nodes fall on the source side of a minimum cut.
 
     A node leaning by less than 0 is tied to the source by that much, one above 0 to the
-    sink; ``edges`` cost their weight when cut, in either direction. Flow goes along
-    shortest paths until none is left.
+    sink; ``edges`` cost their weight when cut, in either direction. Each round finds how far
+    every node is from the source and then sends all flow that only moves away from it.
     """
     supply, demand = [max(-x, 0.0) for x in leaning], [max(x, 0.0) for x in leaning]
     room: list[dict[int, float]] = [{} for _ in leaning]
     for i, j, weight in edges:
         room[i][j] = room[i].get(j, 0) + weight
         room[j][i] = room[j].get(i, 0) + weight
+    near = [list(r) for r in room]
     while True:
-        came: dict[int, int] = {i: -1 for i, x in enumerate(supply) if x > 1e-9}
-        queue, end = deque(came), -1
-        while queue:
-            i = queue.popleft()
-            if demand[i] > 1e-9:
-                end = i
-                break
+        reached = [i for i, x in enumerate(supply) if x > 1e-9]
+        distance = dict.fromkeys(reached, 0)
+        for i in reached:  # grows while it is read
             for j, free in room[i].items():
-                if free > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-        if end < 0:
-            return [i in came for i in range(len(leaning))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(demand[end], supply[path[-1]], *(room[b][a] for a, b in zip(path, path[1:])))
-        demand[end] -= flow
-        supply[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            room[b][a] -= flow
-            room[a][b] += flow
+                if free > 1e-9 and j not in distance:
+                    distance[j] = distance[i] + 1
+                    reached.append(j)
+        if not any(demand[i] > 1e-9 for i in reached):
+            return [i in distance for i in range(len(leaning))]
+        tried = [0] * len(leaning)
+        for start in [i for i in reached if not distance[i]]:
+            path = [start]
+            while path and supply[start] > 1e-9:
+                i = path[-1]
+                if demand[i] > 1e-9:
+                    flow = min(demand[i], supply[start], *(room[a][b] for a, b in zip(path, path[1:])))
+                    demand[i] -= flow
+                    supply[start] -= flow
+                    for a, b in zip(path, path[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    full = next((k for k, (a, b) in enumerate(zip(path, path[1:])) if room[a][b] <= 1e-9), len(path) - 1)
+                    del path[full + 1:]
+                    continue
+                while tried[i] < len(near[i]):
+                    j = near[i][tried[i]]
+                    if room[i][j] > 1e-9 and distance.get(j) == distance[i] + 1:
+                        path.append(j)
+                        break
+                    tried[i] += 1
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:
