@@ -53,13 +53,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
     tokens to emit; by default the smallest at which every document is used at least once.
 
     Returns all columns of ``docs`` (``source`` and ``text`` are read) plus ``pass``, from
-    0, and ``progress``: ordering by it deals every source out evenly over the whole mix.
+    0, and ``progress``, which replace columns of these names: ordering by it deals every source out evenly over the whole mix.
     The last pass over a source takes whole blocks in a random but fixed order, and of one
     block the documents that still fit. A null source is a source of its own; texts without
     words carry no tokens and follow their block; a source without tokens is used once.
     """
-    clash = {"pass", "progress", "_tokens", "_draw", "_block"} & set(docs.columns)
-    docs = docs.drop(*clash)
+    docs = docs.drop("pass", "progress")
     tokens = word_count(F.col("text")) if tokens is None else tokens
     identity = [F.col(c) for c in ("doc_id", "text") if c in docs.columns]
     draw = F.xxhash64(F.lit(3), *identity)
@@ -100,10 +99,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
         blocks["source"], blocks["_block"], "total", "passes", "before", last.alias("cut")).coalesce(1), "block_plan")
 
     # The number of blocks is all a document needs to find its own.
-    placed = with_plan(docs.withColumn("_draw", draw), plan.select("source", "blocks")).select("*", block)
+    # All columns travel as one, so that none can clash with those of the plan.
+    whole_row = docs.select("source", draw.alias("_draw"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    placed = with_plan(whole_row, plan.select("source", "blocks")).select("*", block)
     placed = with_plan(placed, chosen, "_block")
     times = F.floor("passes").cast("int") + F.when(F.col("_draw") <= F.col("cut"), 1).otherwise(0)
     progress = (F.col("pass") + F.coalesce(F.try_divide("before", "total"), F.lit(0.0))) / F.col("passes")
     return (placed.withColumn("_times", times).where("_times > 0")
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .select(*docs.columns, "pass", progress.alias("progress")))
+            .select("_row.*", "pass", progress.alias("progress")))
