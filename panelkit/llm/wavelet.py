@@ -29,7 +29,8 @@ class WaveletMatrix:
         for level in range(width - 1, -1, -1):
             bits = (ids >> level) & 1 == 1
             planes.append(np.packbits(bits))
-            sums = np.add.reduceat(bits, np.arange(0, max(len(bits), 1), STEP), dtype=np.uint32) if len(bits) else []
+            ones = _ONES[planes[-1]]
+            sums = np.add.reduceat(ones, np.arange(0, len(ones), STEP // 8), dtype=np.uint32) if len(bits) else []
             counts.append(np.concatenate(([0], np.cumsum(sums))).astype(np.uint32))
             ids = np.concatenate((ids[~bits], ids[bits]))
         return cls(int(len(ids)), np.array(planes), np.array(counts))
