@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,37 @@ def _siblings() -> dict[str, str]:
 
 TEMPLATES |= _siblings()
 
+_GNU_END, _GNU_ADVICE = "END OF TERMS AND CONDITIONS", "That's all there is to it!"
+#: How whole license texts begin, and how they may end: with their terms or with the advice after them.
+WHOLE_TEXTS = {
+    "GPL-1.0": ("GNU GENERAL PUBLIC LICENSE Version 1, February 1989", _GNU_END, _GNU_ADVICE),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_END,
+                "use the GNU Lesser General Public License instead of this License.",
+                "use the GNU Library General Public License instead of this License."),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU_END,
+                "use the GNU Lesser General Public License instead of this License. But first, please read why-not-lgpl.html"),
+    "LGPL-2.0": ("GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_END, _GNU_ADVICE),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU_END, _GNU_ADVICE),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+                 "permanent authorization for you to choose that version for the Library."),
+    "AGPL-3.0": ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU_END,
+                 "For more information on this, and how to apply and follow the GNU AGPL, see"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002", "to permit their use in free software."),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008", "to permit their use in free software."),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", _GNU_END,
+                   "See the License for the specific language governing permissions and limitations under the License."),
+    "MPL-1.1": ("MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions.",
+                "You should use the text of this Exhibit A rather than the text found in the Original Code Source Code "
+                "for Your Modifications."),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions",
+                'Exhibit B - "Incompatible With Secondary Licenses" Notice This Source Code Form is "Incompatible With '
+                'Secondary Licenses", as defined by the Mozilla Public License, v. 2.0.'),
+    "Artistic-1.0": ('The "Artistic License" Preamble The intent of this document is to state the conditions',
+                     "THE IMPLIED WARRANTIES OF MERCHANTIBILITY AND FITNESS FOR A PARTICULAR PURPOSE. The End"),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal",
+                "has no duty or obligation with respect to this CC0 or use of the Work."),
+}
+
 #: Names that a match must share with its template, and terms that it must share and may not add.
 _NAMES = frozenset("mit bsd isc apache mozilla gnu creative cc".split())
 _TERMS = frozenset("lesser affero noncommercial sharealike noderivatives noderivs nc sa nd".split())
@@ -151,13 +183,22 @@ def _words(text: str) -> np.ndarray:
 
 
 class Templates:
-    """Word hashes of each template, what decides for it, and an inverted index of their winnowed fingerprints."""
+    """Word hashes of each template, what decides for it, and an inverted index of their winnowed fingerprints.
+
+    The beginnings and ends of ``whole`` texts are templates too. ``ends`` names, for each beginning, the ends that may follow it.
+    """
 
-    def __init__(self, texts: Mapping[str, str]):
-        self.names = [name.split(":")[0] for name in texts]
-        self.words = [_words(text) for text in texts.values()]
+    def __init__(self, texts: Mapping[str, str], whole: Mapping[str, Sequence[str]] | None = None):
+        whole = whole or {}
+        ends = list(dict.fromkeys(end for _, *own in whole.values() for end in own))
+        names, wordings = [*texts, *whole, *ends], [*texts.values(), *(begin for begin, *_ in whole.values()), *ends]
+        self.names = [name.split(":")[0] for name in names[:len(texts)]] + names[len(texts):]
+        self.ends = {len(texts) + i: {len(texts) + len(whole) + ends.index(end) for end in own}
+                     for i, (_, *own) in enumerate(whole.values())}
+        self.notices = len(texts)
+        self.words = [_words(text) for text in wordings]
         self.deciding, self.barred = [], []
-        for text in texts.values():
+        for text in wordings:
             own = {w for w in re.findall(r"\d+(?:\.\d+)*|[a-z]+\d*", text.lower())}
             self.deciding.append([_words(" ".join(_spellings(w))) for w in sorted(own)
                                   if w in _NAMES or w in _TERMS or w[0].isdigit()])
@@ -212,20 +253,22 @@ def align(template: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int]]
     return [(int(matched[e]), int(first[e]), int(e) - 1) for e in ends]
 
 
-def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, coverage: float = 0.8) -> DataFrame:
+def license_matches(docs: DataFrame, texts: Mapping[str, str] = TEMPLATES, coverage: float = 0.8,
+                    whole: Mapping[str, Sequence[str]] = WHOLE_TEXTS) -> DataFrame:
     """License texts and notices found in documents, one row for each place.
 
     Returns ``doc_id, license, coverage, start, end, matched``: the share of the template's
     words found in order, the byte span in the UTF-8 text and its wording. Case, white
     space, punctuation and comment marks do not matter. A license's name, version and terms
     must be there whatever the coverage. Where matches overlap, the one with most words
-    stays, and of equal ones that of the shorter template. Null and
+    stays, and of equal ones that of the shorter template. A license text that is too long for a
+    template is found by its beginning and end, which are what its coverage counts; it counts as one match, whatever notices it quotes. Null and
     empty texts have no matches; other columns are ignored.
 
     Every text is searched whole. Winnowed runs of three words name the places; a template
     that shares four words in a row with the text is always a candidate there.
     """
-    templates = Templates(texts)
+    templates = Templates(texts, whole)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = np.zeros(1 << 16, dtype=bool)
@@ -277,6 +320,34 @@ def _regions(hits: list[tuple[int, int]], size: int, end: int) -> Iterator[tuple
         yield low, high
 
 
+def _apart(matches: list[tuple], templates: Templates) -> list[tuple]:
+    """The matches that stay where some overlap, in the order of the text."""
+    kept: list[tuple[int, tuple]] = []
+    for match in sorted(matches, key=lambda m: (-m[0], len(templates.words[m[3]]), m[2] - m[1], m[1], m[3])):
+        at = bisect_left(kept, match[1], key=lambda k: k[0])
+        if (at == 0 or kept[at - 1][1][2] < match[1]) and (at == len(kept) or kept[at][0] > match[2]):
+            kept.insert(at, (match[1], match))
+    return [match for _, match in kept]
+
+
+def _whole_texts(templates: Templates, matches: list[tuple]) -> list[tuple]:
+    """License texts from their beginning to the last of their ends before another license begins.
+
+    Returns their length in words, first and last word, template of the beginning and share of beginning and end found.
+    """
+    begins = _apart([m for m in matches if m[3] in templates.ends], templates)
+    ends = sorted((m for m in matches if m[3] >= templates.notices + len(templates.ends)), key=lambda m: m[1])
+    found = []
+    for i, (n, a, b, t) in enumerate(begins):
+        limit = begins[i + 1][1] if i + 1 < len(begins) else float("inf")
+        own = [m for m in ends[bisect_left(ends, b, key=lambda m: m[1]):] if m[1] < limit and m[3] in templates.ends[t]]
+        if own:
+            last = max(own, key=lambda m: (m[2], m[0]))
+            share = (n + last[0]) / (len(templates.words[t]) + len(templates.words[last[3]]))
+            found.append((last[2] - a + 1, a, last[2], t, share))
+    return found
+
+
 def _matches(templates: Templates, words: np.ndarray, places: np.ndarray, runs: np.ndarray, coverage: float,
              first: np.ndarray, raw: np.ndarray, plain: np.ndarray) -> list[tuple]:
     """The matches in one text, from the words where known runs start."""
@@ -293,18 +364,18 @@ def _matches(templates: Templates, words: np.ndarray, places: np.ndarray, runs:
                 matches += [(n, low + a, low + b, t) for n, a, b in align(template, near)
                             if n >= coverage * len(template) and templates.decided(t, near[a:b + 1])
                             and not templates.barring(t, near[a:b + 1])]
-    kept: list[tuple[int, int, int, int]] = []
-    for match in sorted(matches, key=lambda m: (-m[0], len(templates.words[m[3]]), m[2] - m[1], m[1], m[3])):
-        if all(match[2] < a or match[1] > b for _, a, b, _ in kept):
-            kept.append(match)
+    whole = _whole_texts(templates, matches)
+    notices = [m for m in matches if m[3] < templates.notices]
+    shares = {(a, t): share for _, a, _, t, share in whole}
+    kept = _apart([*(m[:4] for m in whole), *notices], templates)
     out = []
-    for n, a, b, t in sorted(kept, key=lambda m: m[1]):
+    for n, a, b, t in kept:
         last = int(first[b])
         end = int(first[b + 1]) if b + 1 < len(first) else len(raw)
         gap = np.flatnonzero(plain[last:end] == 32)
         end = last + int(gap[0]) if len(gap) else end
         end = _CLOSING.match(raw[end:end + 8].tobytes()).end() + end
         span = raw[first[a]:end].tobytes()
-        out.append((templates.names[t], n / len(templates.words[t]), int(first[a]), int(first[a]) + len(span),
+        out.append((templates.names[t], shares.get((a, t), n / len(templates.words[t])), int(first[a]), int(first[a]) + len(span),
                     span.decode("utf-8")))
     return out
