@@ -67,8 +67,29 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[
         first = last
 
 
+def _cuts(data: np.ndarray) -> list[int]:
+    """Places between words, about ``BLOCK_BYTES`` apart."""
+    cuts = [0]
+    while len(data) - cuts[-1] > 2 * BLOCK_BYTES:
+        at = cuts[-1] + BLOCK_BYTES
+        while at < len(data) and not _SPACE[data[at:at + 4096]].any():
+            at += 4096
+        if at >= len(data):
+            break
+        cuts.append(at + int(_SPACE[data[at:at + 4096]].argmax()))
+    return [*cuts, len(data)]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and row of every word; ``offsets`` start at 0 and words never cross rows."""
+    """Hash, first byte and row of every word; ``offsets`` start at 0 and words never cross rows.
+
+    A very long text is read in parts that end between words, so the working arrays of only one part are held.
+    """
+    cuts = _cuts(data)
+    if len(cuts) > 2:
+        parts = [(a, word_hashes(data[a:b], np.clip(offsets, a, b) - a)) for a, b in zip(cuts, cuts[1:])]
+        return (np.concatenate([hashes for _, (hashes, _, _) in parts]), np.concatenate([first + a for a, (_, first, _) in parts]),
+                np.concatenate([row for _, (_, _, row) in parts]))
     if not len(data):
         empty = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), empty, empty

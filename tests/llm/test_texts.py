@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from panelkit.llm.language_id import UNKNOWN, identify_languages
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.repeated_text import _shared, remove_repeated_text
 from panelkit.llm.suffix_order import suffix_order
+from panelkit.llm.word_hashes import _cuts, text_bytes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, component string"
 
@@ -132,3 +134,16 @@ def test_items_below_five_words_are_found_in_longer_documents(spark):
     items = spark.createDataFrame([(1, "old harbour gate"), (2, "Gate"), (3, "")], "item_id long, text string")
     found = benchmark_leaks(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(0, 1, 1.0), (0, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0)]
+
+
+def test_very_long_texts_have_the_words_of_their_parts():
+    words = prose(12, 50_000)
+    text = " ".join(words * 12 + ["x" * 3_000_000] + words)
+    column = pa.array(["a b", text, "", "c"])
+    data, offsets = text_bytes(column)
+    hashes, first, row = word_hashes(data[:offsets[-1]], offsets)
+    short = dict(zip(words, word_hashes(np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, len(" ".join(words))]))[0]))
+    assert len(_cuts(data)) > 3
+    assert Counter(row.tolist()) == {0: 2, 1: len(words) * 13 + 1, 3: 1}
+    assert hashes[2:len(words) * 12 + 2].tolist() == [short[w] for w in words] * 12
+    assert bytes(data[first[-1]:first[-1] + 1]) == b"c"
