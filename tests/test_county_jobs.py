@@ -11,6 +11,7 @@ from panelkit.plans import analysis_jobs, county_jobs
 from panelkit.plans.weather_jobs import PANEL_SCHEMA
 from panelkit.sources import io
 from panelkit.sources.schemas import AG_CENSUS, TABLES
+from panelkit.sources.tables import Tables
 
 
 def census_row(**values):
@@ -26,6 +27,15 @@ def test_every_county_gets_the_nearest_farm_type(spark, sf001):
     assert len({r.FIPS for r in rows}) == len(rows) > 5
     assert {r.type for r in rows} == {1, 2, 3, 4, 5}
     assert all(0 < r.main_share <= 1 and r.distance >= 0 for r in rows)
+    sales = county_jobs.product_sales(Tables(spark, sf001).ag_census).where("Year = 2017").toPandas()
+    mixes = sales.pivot(index="FIPS", columns="Commodity", values="value").fillna(0.0)
+    mixes = mixes.div(mixes.sum(axis=1), axis=0)
+    types = np.array([{r.FIPS: r.type for r in rows}[fips] for fips in mixes.index])
+    means = np.array([mixes.to_numpy()[types == t].mean(axis=0) for t in range(1, 6)])
+    away = np.linalg.norm(mixes.to_numpy()[:, None] - means, axis=2)
+    own = away[np.arange(len(types)), types - 1]
+    assert own == pytest.approx([{r.FIPS: r.distance for r in rows}[fips] for fips in mixes.index])
+    assert (own <= away.min(axis=1) + 1e-9).mean() >= 0.99
 
 
 def test_farm_types_of_few_or_no_mixes(spark, tmp_path):
