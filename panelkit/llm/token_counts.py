@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from panelkit.llm.token_files import WHITE_SPACE, WORDS
+from panelkit.llm.token_files import WHITE_SPACE, WORDS, byte_letters
 
 #: Characters of distinct words, a hundred for each word at least, that a worker remembers before it starts anew.
 REMEMBERED = 130_000_000
@@ -35,13 +35,6 @@ _GAPS = re.compile(rf"[{WHITE_SPACE}]{{2,}}(?=[^{WHITE_SPACE}])")
 _BETWEEN_WORDS = re.compile(rf"(?<=[^{WHITE_SPACE}]) (?=[^{WHITE_SPACE}])")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabulary files."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
-
-
 class _Known(dict):
     """What ``steps`` returns for each word asked for, computed once."""
 
@@ -73,7 +66,7 @@ class PrefixCounter:
         self.rank = {(ids[a], ids[b]): i for i, (a, b) in enumerate(pairs)}
         #: For each merged token, its two parts and when they merge.
         self.parts = {ids[a + b]: (ids[a], ids[b], i) for i, (a, b) in enumerate(pairs)}
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.added = [t["content"] for t in spec["added_tokens"]]
         self.split = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.known = _Known(self._steps)

@@ -6,8 +6,11 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import compress
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +91,13 @@ def word_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:-1])
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabulary files."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Token ids of texts, each distinct word encoded once.
 
@@ -100,6 +110,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = byte_letters()
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
@@ -135,10 +146,20 @@ class Encoder:
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
         new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._ids([word.decode() for word in new])))
+        self.known.update(zip(new, self._of_new_words(new)))
         self.size += sum(map(len, new)) + 100 * len(new)
         return [self.known[word] for word in words]
 
+    def _of_new_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word. One of letters only is never cut further, so it goes straight to the merges."""
+        texts = [word.decode() for word in words]
+        whole = [text.lstrip(" ").isalpha() for text in texts]
+        shown = b"\n".join(compress(words, whole)).decode("latin-1").translate(self.letters).split(self.letters[ord("\n")])
+        merged = map(self.tokenizer.model.tokenize, shown)
+        others = iter(self._ids([text for text, one in zip(texts, whole) if not one]))
+        code, number = np.dtype(self.kind).char, attrgetter("id")
+        return (array(code, map(number, next(merged))).tobytes() if one else next(others) for one in whole)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.kind).tobytes() for x in found]

@@ -32,7 +32,8 @@ class WaveletMatrix:
             ones = _ONES[planes[-1]]
             sums = np.add.reduceat(ones, np.arange(0, len(ones), STEP // 8), dtype=np.uint32) if len(bits) else []
             counts.append(np.concatenate(([0], np.cumsum(sums))).astype(np.uint32))
-            ids = np.concatenate((ids[~bits], ids[bits]))
+            # Positions are several times faster than masks where bits follow no pattern.
+            ids = np.concatenate((ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))))
         return cls(int(len(ids)), np.array(planes), np.array(counts))
 
     def to_bytes(self) -> bytes:
@@ -116,7 +117,7 @@ class WaveletMatrix:
             bits = np.unpackbits(self.planes[level], count=self.length).view(bool)
             zeros = self.length - int(self.counts[level][-1])
             above = np.empty_like(values)
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | values.dtype.type(1 << (width - 1 - level))
+            above[np.flatnonzero(~bits)] = values[:zeros]
+            above[np.flatnonzero(bits)] = values[zeros:] | values.dtype.type(1 << (width - 1 - level))
             values = above
         return values
