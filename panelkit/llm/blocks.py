@@ -6,11 +6,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.components import connected_components
+from panelkit.llm.storage import stored
+
 #: Members compared together in one piece, about.
 PIECE = 1000
+#: Members of a large group that meet all others, about.
+PIVOTS = 64
 
 
 def in_pieces(members: DataFrame, group: str, member: str, piece: int = PIECE) -> DataFrame:
@@ -31,6 +36,66 @@ def in_pieces(members: DataFrame, group: str, member: str, piece: int = PIECE) -
             .withColumnRenamed("_own", "block").drop("_n", "_blocks", "_other"))
 
 
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(17), "id"), blocks)
+
+
+def around_pivots(members: DataFrame, sizes: DataFrame, piece: int = PIECE, pivots: int = PIVOTS) -> DataFrame:
+    """Deal the members of each group into blocks, and some of them, its pivots, into every block.
+
+    ``members`` has ``group`` and ``id``, ``sizes`` the count ``n`` of each group to deal. A group of up to ``piece``
+    members is one block. The rows returned grow in proportion to the group.
+    """
+    dealt = members.join(sizes, "group").withColumn(
+        "_blocks", F.when(F.col("n") <= piece, F.lit(1)).otherwise(F.ceil(F.col("n") * 2 / piece)).cast("int"))
+    pivot = F.pmod(F.xxhash64(F.lit(23), "id"), F.col("n")) < pivots
+    blocks = F.when(pivot, F.sequence(F.lit(0), F.col("_blocks") - 1)).otherwise(F.array(_block(F.col("_blocks")).cast("int")))
+    return dealt.withColumn("_own", F.explode(blocks)).select(F.xxhash64("group", "_own").alias("piece"), "id")
+
+
+def _with_outsiders(members: DataFrame, links: DataFrame, piece: int) -> DataFrame:
+    """Deal groups that ``links`` leave in several parts, so that all pairs not inside the largest part meet."""
+    parts = connected_components(links).withColumnRenamed("node", "id")
+    placed = stored(members.join(parts, "id", "left").select(
+        "group", "id", F.coalesce("component", "id").alias("part")), "group_parts")
+    counts = placed.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("group").agg(
+        F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    outside = F.col("part") != F.col("top.part")
+    first = F.ceil((F.col("n") - F.col("top.n")) * 2 / piece).cast("int")  # blocks of outsiders, which come first
+    rest = F.ceil(F.col("top.n") * 2 / piece).cast("int")
+    own = F.when(outside, _block(F.col("_first"))).otherwise(F.col("_first") + _block(F.col("_rest")))
+    meets = F.sequence(F.lit(0), F.col("_first") - 1 + F.when(outside, F.col("_rest")).otherwise(0))
+    return (placed.join(largest, "group").withColumns({"_first": first, "_rest": rest})
+            .withColumn("_own", own).withColumn("_other", F.explode(meets)).where("_own != _other")
+            .select(F.xxhash64("group", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("piece"), "id"))
+
+
+def links_within(members: DataFrame, group: str, content: DataFrame, link: Callable, piece: int = PIECE,
+                 pivots: int = PIVOTS) -> DataFrame:
+    """Links ``(a, b)`` that connect the members of each group exactly as all matching pairs would.
+
+    ``members`` names a group and an ``id`` in each row, and ``content`` has what is compared, by ``id``. ``link``
+    turns batches of :func:`gathered` rows into links within each piece.
+
+    The members of a large group first meet its pivots and those of their own block. In a
+    group of near copies that connects everyone, and its cost grows with its size only. Members left outside its largest part
+    then meet the whole group, block by block.
+    """
+    members = members.select(F.col(group).alias("group"), "id")
+    sizes = stored(members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "group_sizes")
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        return gathered(dealt.join(content, "id")).mapInArrow(link, "a long, b long")
+
+    near = compared(around_pivots(members, sizes, piece, pivots))
+    large = sizes.where(F.col("n") > piece).select("group")
+    if large.isEmpty():
+        return near
+    near = stored(near, "near_links")
+    return near.unionByName(compared(_with_outsiders(members.join(large, "group"), near, piece)))
+
+
 def gathered(dealt: DataFrame) -> DataFrame:
     """Each piece's rows next to one another in one partition."""
     return dealt.repartition("piece").sortWithinPartitions("piece")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.blocks import gathered, in_pieces, pieces, spanning_links
+from panelkit.llm.blocks import links_within, pieces, spanning_links
 from panelkit.llm.components import connected_components
 from panelkit.llm.storage import stored
 from panelkit.llm.word_hashes import mix, shingle_sets
@@ -138,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Equal sets form one class first, so copies cost one row each. Documents that
     share a band of registers and whose sketches look similar form clusters, and
-    within a cluster all full sets meet, in pieces of bounded size.
+    within a cluster full sets are compared, in pieces of bounded size.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -153,13 +153,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     width = 2 * BAND_REGISTERS
     banded = sets.select(F.col("doc_id").alias("id"), F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("sketch", 1 + i * width, width)) for i in range(BANDS)])).alias("band"))
-    shared = in_pieces(banded, "band", "id").select("piece", "id").join(
-        sets.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    likely = gathered(shared).mapInArrow(_likely(percent / 100 - MARGIN), "a long, b long")
-    clusters = connected_components(likely)
-    texts = docs.withColumnRenamed("doc_id", "id").join(clusters.withColumnRenamed("node", "id"), "id")
-    compared = in_pieces(texts.dropDuplicates(["id"]), "component", "id").select("piece", "id", "text")
-    found = connected_components(gathered(compared).mapInArrow(_confirmed(percent), "a long, b long"))
+    sketched = sets.select(F.col("doc_id").alias("id"), "n_shingles", "sketch")
+    clusters = stored(connected_components(links_within(banded, "band", sketched, _likely(percent / 100 - MARGIN)))
+                      .withColumnRenamed("node", "id"), "clusters")
+    texts = docs.withColumnRenamed("doc_id", "id").join(clusters.select("id"), "id").dropDuplicates(["id"])
+    found = connected_components(links_within(clusters, "component", texts, _confirmed(percent)))
 
     placed = members.distinct().join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.blocks import gathered, in_pieces, pieces, spanning_links
+from panelkit.llm.blocks import gathered, in_pieces, links_within, pieces, spanning_links
 from panelkit.llm.components import connected_components
 from panelkit.llm.storage import stored
 
@@ -147,8 +147,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     classes = stored(members.groupBy("print", "embedding").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     cells = classes.select("id", "embedding").mapInArrow(_cells, "id long, cell long").distinct()
-    met = in_pieces(cells, "cell", "id").select("piece", "id").join(classes.select("id", "embedding"), "id")
-    groups = connected_components(gathered(met).mapInArrow(_linked(cosine), "a long, b long"))
+    groups = connected_components(links_within(cells, "cell", classes.select("id", "embedding"), _linked(cosine)))
 
     whole = classes.join(groups.withColumnRenamed("node", "id"), "id")
     dealt = in_pieces(whole, "component", "id").select("piece", "block", "id", "copies", "embedding")

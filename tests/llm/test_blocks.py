@@ -1,0 +1,63 @@
+"""Large groups compared around pivots, against all pairs."""
+
+from __future__ import annotations
+
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from panelkit.llm.blocks import around_pivots, links_within, pieces, spanning_links
+from panelkit.llm.components import connected_components
+
+
+def close_by(distance: int):
+    """Links between members of a piece whose places differ by ``distance`` at most."""
+    def link(batches):
+        for table, bounds in pieces(batches):
+            ids, place, links = table.column("id").to_numpy(), table.column("place").to_numpy(), []
+            for at, end in zip(bounds[:-1], bounds[1:]):
+                own = place[at:end]
+                links += [(at + i, at + j) for i, j in spanning_links(
+                    end - at, lambda i, rest: np.abs(own[rest] - own[i]) <= distance)]
+            ends = ids[np.array(links, dtype=np.int64).reshape(-1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+    return link
+
+
+@pytest.mark.parametrize("distance", [1, 30, 1000])
+def test_groups_of_all_sizes_connect_as_all_pairs_do(spark, distance):
+    rng = random.Random(distance)
+    place = {i: rng.randrange(1000) for i in range(300)}
+    groups = {g: rng.sample(sorted(place), size) for g, size in enumerate([1, 2, 7, 8, 9, 40, 150])}
+    members = spark.createDataFrame([(g, i) for g, ids in groups.items() for i in ids], "component long, id long")
+    content = spark.createDataFrame(list(place.items()), "id long, place long")
+    links = links_within(members, "component", content, close_by(distance), piece=8, pivots=2)
+
+    reach = {i: i for i in place}
+    changed = True
+    while changed:
+        changed = False
+        for ids in groups.values():
+            for a in ids:
+                for b in ids:
+                    if abs(place[a] - place[b]) <= distance and reach[a] > reach[b]:
+                        reach[a], changed = reach[b], True
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert {i: found.get(i, i) for i in place} == reach
+
+
+def test_rows_dealt_grow_with_the_group(spark):
+    for size in (20_000, 80_000):
+        members = spark.range(size).select(F.lit(1).alias("group"), "id")
+        dealt = around_pivots(members, spark.createDataFrame([(1, size)], "group int, n long"))
+        assert size <= dealt.count() < 1.3 * size
+        assert dealt.groupBy("piece").count().agg(F.max("count")).first()[0] < 1000
+
+
+def test_an_empty_table_has_no_links(spark):
+    members = spark.createDataFrame([], "group long, id long")
+    content = spark.createDataFrame([], "id long, place long")
+    assert links_within(members, "group", content, close_by(1)).count() == 0
