@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import tempfile
 import zlib
 
@@ -86,6 +87,7 @@ def test_words_encoded_once_give_the_ids_of_whole_texts():
     parts = [*" \t\n\r\x1c\x85\xa0\u3000'\"_-.,()abstmdé中²5٣\u0301\0😀", "'s", "'re", " '", "  ", "\n\n", "<|endoftext|>"]
     rng = np.random.default_rng(5)
     texts = ["".join(rng.choice(parts, size=n)) for n in rng.integers(0, 15, size=3000)]
+    texts += [f" a{letter}b" for letter in map(chr, range(0, sys.maxunicode, 37)) if letter.isalpha()]  # every script
     for text, ids in zip(texts, encoder.encode(texts)):
         plain = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, encoder.kind).tolist() == plain, repr(text)
