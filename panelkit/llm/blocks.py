@@ -32,8 +32,12 @@ def in_pieces(members: DataFrame, group: str, member: str, piece: int = PIECE) -
 
 
 def gathered(dealt: DataFrame) -> DataFrame:
-    """Each piece's rows next to one another in one partition."""
-    return dealt.repartition("piece").sortWithinPartitions("piece")
+    """Each piece's rows next to one another in one partition.
+
+    They are dealt by a hash of the piece. Spark leaves out a repartitioning by the column that an earlier join was
+    dealt by; if that join then turns into a broadcast at run time, its rows stay where they were and pieces are torn apart.
+    """
+    return dealt.repartition(F.xxhash64("piece")).sortWithinPartitions("piece")
 
 
 def pieces(batches: Iterator[pa.RecordBatch], key: str = "piece") -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from panelkit.llm.blocks import gathered
 from panelkit.llm.contamination import benchmark_leaks
 from panelkit.llm.language_id import UNKNOWN, identify_languages
 from panelkit.llm.near_duplicates import near_duplicate_groups
@@ -147,3 +148,18 @@ def test_very_long_texts_have_the_words_of_their_parts():
     assert Counter(row.tolist()) == {0: 2, 1: len(words) * 13 + 1, 3: 1}
     assert hashes[2:len(words) * 12 + 2].tolist() == [short[w] for w in words] * 12
     assert bytes(data[first[-1]:first[-1] + 1]) == b"c"
+
+
+def test_pieces_stay_whole_after_a_join_that_turns_into_a_broadcast(spark):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+              "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 8000, 1, 8).selectExpr("id % 100 as key", "id")
+        few = rows.join(spark.range(60).withColumnRenamed("id", "key"), "key", "left_anti").withColumnRenamed("key", "piece")
+        places = gathered(few).mapInArrow(lambda batches: batches, "piece long, id long").select("piece", F.spark_partition_id().alias("task"))
+        assert places.distinct().count() == 40
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
