@@ -27,7 +27,7 @@ ACCEPTS = (0, PAIRS)
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 3, 4, 3, 3
 NAMES = {"u": "user", "a": "assistant"}
 
-_BLANKS = r" \t\n\x0b\f\r"
+_BLANKS = " \t\n\x0b\f\r"
 _EDITS = "DKR"
 _COLUMNS = ("gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string")
 Stack = tuple[int, ...]
@@ -214,21 +214,21 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     the ``cost``, the ``audit`` (K keep, R give another role, D delete, I insert an empty turn) and the
     SHA-256 of the repaired ``role:text`` lines. ``conversations`` may name more ``conv_id`` that have no turns left.
 
-    A conversation of any length passes through its task turn by turn, first without its texts and
-    then with them; only its audit and ten bytes a turn are held.
+    A conversation of any length passes through its task turn by turn, first to find its edits and
+    then to apply them; only its audit and ten bytes a turn are held.
     """
     text = F.coalesce("text", F.lit(""))
     turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                          text.alias("text"))
-    order = ["conv_id", F.asc_nulls_first("turn"), "role", "opening", "said"]
-    keyed = turns.withColumn("said", _content(1)).withColumn("opening", F.substring("text", 1, 40))
+    order = ["conv_id", F.asc_nulls_first("turn"), "role", "text"]
+    keyed = turns.withColumn("said", _content(1))
     # An order for turns without a number before all others.
     when = F.struct(F.col("turn").isNotNull().alias("numbered"), "turn")
     first = (keyed.groupBy("conv_id", "said", _content(2).alias("check"))
              .agg(F.count(F.lit(1)).alias("n"), F.min(when).alias("first")).where("n > 1").select("conv_id", "said", "first"))
-    shown = F.expr(f"trim(TRAILING '{_BLANKS}' FROM text)")
+    shown = F.rtrim("text", F.lit(_BLANKS))
     flags = (keyed.withColumn("shown", F.substring(shown, -1, 1)).join(first, ["conv_id", "said"], "left").select(
-        "conv_id", "turn", "role", "opening", F.substring("role", 1, 1).alias("initial"), "said",
+        "conv_id", "turn", "role", "text", F.substring("role", 1, 1).alias("initial"), "said",
         F.coalesce(when > F.col("first"), F.lit(False)).alias("earlier"), (F.col("shown") == "").alias("blank"),
         (~F.col("shown").isin(".", "!", "?")).alias("open_end")))
     if conversations is not None:

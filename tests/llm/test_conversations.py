@@ -77,3 +77,16 @@ def test_a_very_long_conversation(spark):
     turns = spark.range(200_000).selectExpr("7L as conv_id", "id as turn", "'user' as role", "concat(id, '.') as text")
     row = repair_conversations(turns).first()
     assert (row.cost, row.audit) == (300_000, "KR" * 100_000)
+
+
+def test_only_white_space_is_ignored_at_the_end(spark):
+    texts = ["Up to 0", "Done. f", "bf0x", "Yes.\x0b\f", "\x0b \f", "Well.\u00a0"]
+    turns = spark.createDataFrame([(n, 1, "user", text) for n, text in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    got = {row.conv_id: (row.blank, row.truncated) for row in repair_conversations(turns).collect()}
+    assert got == {0: (0, 1), 1: (0, 1), 2: (0, 1), 3: (0, 0), 4: (1, 0), 5: (0, 1)}
+
+
+def test_turns_of_one_number_follow_by_their_whole_text(spark):
+    rows = [(1, 1, "user", "The same long beginning of every question, " + end) for end in ("a.", "b", "c.", "d", "e.", "f")]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string")
+    assert tuple(repair_conversations(turns).first())[1:] == by_search([row[1:] for row in rows])
