@@ -38,11 +38,15 @@ def county_numbers(census: DataFrame) -> DataFrame:
 def census_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county figure through all censuses, with its change since the last one that reported it.
 
-    A series has one row per census year, so the window sorts a handful of rows.
+    Nearly every figure is a group of its own, so grouping them before the shuffle would only fill
+    memory. They are dealt and sorted once instead, the largest of a year first, and both windows use that order.
     """
     series = ["FIPS", "Data_Item", "Domain", "Domain_Category"]
-    yearly = county_numbers(Tables(spark, data_dir).ag_census).groupBy(*series, "Year").agg(F.max("value").alias("value"))
     w = Window.partitionBy(*series).orderBy("Year")
+    largest_first = Window.partitionBy(*series).orderBy("Year", F.desc("value"))
+    yearly = (county_numbers(Tables(spark, data_dir).ag_census).select(*series, "Year", "value")
+              .withColumn("above", F.lag("Year").over(largest_first))
+              .where(~F.col("above").eqNullSafe(F.col("Year"))).drop("above"))
     rows = yearly.select("*", F.lag("Year").over(w).alias("previous_year"), F.lag("value").over(w).alias("previous_value"),
                          F.first("value").over(w).alias("first_value"))
     growth = F.pow(F.col("value") / F.col("previous_value"), 1.0 / (F.col("Year") - F.col("previous_year")))

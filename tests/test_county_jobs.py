@@ -86,3 +86,14 @@ def test_study_from_exports_keeps_states_blank_commodities_and_fills_the_map(spa
         ("", 1001, 60.0, 60.0, 4), ("", 1003, None, 0.1, 3), ("CORN", 1001, 60.0, 60.0, 4), ("CORN", 1003, None, 0.1, 3)]
     only = analysis_jobs.study_from_exports(spark, str(tmp_path), boundaries, commodities=["CORN"])
     assert {r.Commodity for r in only.collect()} == {"CORN"} and only.where(F.col("FIPS") == 2001).count() == 1
+
+
+def test_history_takes_the_largest_figure_of_a_year_in_one_shuffle(spark, tmp_path):
+    figures = [(2002, "5"), (2002, "10"), (2002, "(D)"), (2012, "20"), (2012, "20"), (2012, "7"), (2017, "0")]
+    rows = [census_row(Year=year, Value=value) for year, value in figures]
+    spark.createDataFrame(rows, AG_CENSUS).repartition(3).write.parquet(str(tmp_path / "ag_census.parquet"))
+    history = county_jobs.census_history(spark, str(tmp_path))
+    found = sorted((r.Year, r.value, r.previous_year, r.previous_value, r.change_pct, r.first_pct) for r in history.collect())
+    assert found == [(2002, 10.0, None, None, None, 100.0), (2012, 20.0, 2002, 10.0, 100.0, 200.0), (2017, 0.0, 2012, 20.0, -100.0, 0.0)]
+    plan = county_jobs.census_history(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "HashAggregate" not in plan
